@@ -5,7 +5,10 @@ to one task, and an unpartitioned window sends the whole table there.
 Both helpers here use the two-pass parallel scan instead:
 
 1. range-partition the rows on ``(group, order)`` into chunks, so a hot
-   group is cut into several chunks handled by different tasks;
+   group is cut into several chunks handled by different tasks, and
+   checkpoint that assignment (range boundaries come from a sample, so
+   the chunk ids must be fixed once for both passes below and for any
+   recomputation after a lost executor);
 2. take the running value inside each ``(chunk, group)``;
 3. total each ``(chunk, group)`` (a small table: at most chunks x groups
    rows) and turn those totals into offsets with a window per group;
@@ -22,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.session import checkpoint_root
+
 
 def _cols(cols) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -39,9 +44,11 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     group_cols = list(group_cols)
     n = _chunk_count(df, chunks)
     value_col = F.col(value) if isinstance(value, str) else value
+    checkpoint_root(df.sparkSession)
     chunked = (df.withColumn("_value", value_col)
                .repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
-               .withColumn("_chunk", F.spark_partition_id()))
+               .withColumn("_chunk", F.spark_partition_id())
+               .checkpoint())
     in_chunk = (Window.partitionBy("_chunk", *group_cols).orderBy(*_cols(order_cols))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.withColumn("_local", F.sum("_value").over(in_chunk))
