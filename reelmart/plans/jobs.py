@@ -33,6 +33,7 @@ from reelmart.session import new_output_dir
 from reelmart.sources.catalogue_json import catalogue_rows, read_catalogue, write_catalogue
 from reelmart.sources.sinks import write_clustered, write_documents, write_table
 from reelmart.sources.tables import Tables, load_raw_tables, load_tables
+from reelmart.streaming import upkeep
 
 SEED = 42
 SEARCH_TITLE = "the"
@@ -547,3 +548,43 @@ def checkout_batch_job(spark, tables_dir):
     db = _db(spark, tables_dir)
     out = new_output_dir(spark, "checkout")
     return checkout_batch(db, out, last_event_time(db))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark, name):
+    out = new_output_dir(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def stream_order_totals_job(spark, tables_dir):
+    """Order totals kept current from the line-change stream of the event log."""
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_order_totals")
+    return upkeep.stream_order_totals(spark, f"{tables_dir}/shop_events.parquet", db.shop_orders, out, ck)
+
+
+def stream_wallet_topups_job(spark, tables_dir):
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_wallet_topups")
+    return upkeep.stream_wallet_topups(spark, f"{tables_dir}/shop_events.parquet", db.customers, out, ck)
+
+
+def stream_signup_quarantine_job(spark, tables_dir):
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_signups")
+    return upkeep.stream_signup_quarantine(spark, f"{tables_dir}/shop_events.parquet", db.customers,
+                                           out, ck)
+
+
+def stream_stock_alerts_job(spark, tables_dir):
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_stock_alerts")
+    return upkeep.stream_stock_alerts(spark, f"{tables_dir}/shop_events.parquet", db.inventory, out, ck)
+
+
+def stream_cart_lines_job(spark, tables_dir):
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_cart_lines")
+    return upkeep.stream_cart_lines(spark, f"{tables_dir}/shop_events.parquet", db.shop_orders,
+                                    db.orderdetail, db.products, db.inventory, out, ck)
