@@ -33,6 +33,8 @@ from reelmart.session import new_output_dir
 from reelmart.sources.catalogue_json import catalogue_rows, read_catalogue, write_catalogue
 from reelmart.sources.sinks import write_clustered, write_documents, write_table
 from reelmart.sources.tables import Tables, load_raw_tables, load_tables
+from reelmart.plans.sql_functions import register_sql
+from reelmart.streaming import ledger as ledger_stream
 from reelmart.streaming import upkeep
 
 SEED = 42
@@ -588,3 +590,20 @@ def stream_cart_lines_job(spark, tables_dir):
     out, ck = _stream_dirs(spark, "stream_cart_lines")
     return upkeep.stream_cart_lines(spark, f"{tables_dir}/shop_events.parquet", db.shop_orders,
                                     db.orderdetail, db.products, db.inventory, out, ck)
+
+
+def stream_ledger_job(spark, tables_dir):
+    """Sign-ups, checkouts, status changes and promos from the event stream, one version per batch."""
+    db = _db(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "stream_ledger")
+    return ledger_stream.stream_ledger(spark, f"{tables_dir}/shop_events.parquet", db, out, ck, SEED)
+
+
+# ---------------------------------------------------------------- SQL
+
+def sql_entry_points_job(spark, tables_dir):
+    """Registers the SQL functions and calls ``top_sales`` over all order years from SQL."""
+    db = _db(spark, tables_dir)
+    lo, hi = order_year_range(db)
+    register_sql(spark, db)
+    return spark.sql(f"SELECT * FROM top_sales({lo}, {hi})")
