@@ -172,7 +172,8 @@ def order_history(db: Tables, customer_ids=None) -> DataFrame:
                  (F.col("unit_price") * F.col("quantity")).cast(WIDE_MONEY_TYPE).alias("amount"))))
                  .alias("_lines")))
     ranked = rank_within(orders, ["customerid"],
-                         [F.col("orderdate").desc(), F.col("orderid").desc()], "rank")
+                         [F.col("orderdate").desc(), F.col("orderid").desc()], "rank",
+                         chunk_by=(F.unix_date("orderdate"), False))
     empty = F.array().cast(
         "array<struct<title:string,quantity:int,amount:decimal(28,2),paid_amount:decimal(18,2)>>")
     return (ranked.join(lines, "orderid", "left")

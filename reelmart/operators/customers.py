@@ -52,7 +52,8 @@ def new_customers(db: Tables, seed: int = 0) -> DataFrame:
                         F.col("profile.address1").alias("address1"),
                         F.col("profile.creditcard").alias("creditcard")))
     start = max_key(db.customers, "customerid") + 1
-    numbered = number_rows(profiles, ["event_id"], "customerid", start)
+    numbered = number_rows(profiles, ["event_id"], "customerid", start,
+                           chunk_by=(F.col("event_id"), True))
     return numbered.select(
         "event_id", "customerid", "username", "email", "address1", "creditcard",
         (seeded_uniform(seed, F.col("event_id"), OPENING_DOLLARS_MAX) * 100).cast("bigint")

@@ -20,7 +20,7 @@ from reelmart.operators.carts import first_carts
 from reelmart.operators.events import checkouts, line_changes, promo_changes, status_changes
 from reelmart.operators.migrate import backfill_order_totals
 from reelmart.operators.sequence import number_rows, running_total
-from reelmart.session import checkpoint_root
+from reelmart.session import materialize
 from reelmart.sources.schemas import ORDER_COLUMNS
 from reelmart.sources.tables import Tables
 
@@ -112,57 +112,52 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
 
     The earliest pending order is always decided, so rounds end.  Stock is
     reduced by the accepted orders and the rest goes to the next round.
-    Lineage is cut each round with ``checkpoint``.  Orders left after
+    Each round's decisions and the shrunken pending lines (with the stock
+    left for their products) are written as tables, which cuts the lineage.  Orders left after
     ``max_rounds`` are reported with ``decision = 'deferred'``.
 
     ``decisions`` has ``orderid, customerid, seq, decision`` (``accepted``,
     ``rejected`` or ``deferred``).
     """
-    checkpoint_root(db.shop_orders.sparkSession)
     orders = orders_to_settle(db) if to_settle is None else to_settle
     lines = (db.orderdetail.join(orders.select("orderid", "seq"), "orderid")
              .groupBy("orderid", "seq", "prod_id").agg(F.sum("quantity").alias("q")))
     stock = db.inventory.filter(F.col("stock").isNotNull()).select("prod_id", "stock")
-    pending = lines.join(stock.select("prod_id"), "prod_id", "left_semi").checkpoint()
-    accepted_parts, rejected_parts = [], []
+    pending = materialize(lines.join(stock, "prod_id"), "settlement_pending")
+    bounds = pending.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    by_seq = (F.col("seq"), True, bounds["lo"] or 0, bounds["hi"] or 0)
+    order = [F.col("seq"), F.col("orderid")]
     rounds = 0
+    decided_parts = []
     while rounds < max_rounds and not pending.isEmpty():
         rounds += 1
-        joined = pending.join(stock, "prod_id")
-        demand = running_total(joined, ["prod_id"], [F.col("seq"), F.col("orderid")],
-                               F.col("q"), "cum")
+        demand = running_total(pending, ["prod_id"], order, F.col("q"), "cum", chunk_by=by_seq)
         fits = demand.groupBy("orderid").agg(F.bool_and(F.col("cum") <= F.col("stock")).alias("ok"))
-        accepted = fits.filter("ok").select("orderid")
-        marked = joined.join(accepted.withColumn("_acc", F.lit(True)), "orderid", "left") \
-            .withColumn("_acc", F.coalesce("_acc", F.lit(False)))
-        consumed = running_total(marked, ["prod_id"], [F.col("seq"), F.col("orderid")],
-                                 F.when(F.col("_acc"), F.col("q")).otherwise(F.lit(0)), "_before")
-        rejected = (consumed.filter(~F.col("_acc"))
-                    .filter(F.col("q") > F.col("stock") - F.col("_before"))
-                    .select("orderid").distinct())
-        accepted = accepted.checkpoint()
-        rejected = rejected.checkpoint()
-        accepted_parts.append(accepted)
-        rejected_parts.append(rejected)
-        used = (pending.join(accepted, "orderid", "left_semi")
+        marked = (pending.join(fits, "orderid")
+                  .withColumn("_acc", F.col("ok")).drop("ok"))
+        consumed = running_total(marked, ["prod_id"], order,
+                                 F.when(F.col("_acc"), F.col("q")).otherwise(F.lit(0)), "_before",
+                                 chunk_by=by_seq)
+        per_order = consumed.groupBy("orderid").agg(
+            F.bool_and("_acc").alias("_acc"),
+            F.bool_or(F.col("q") > F.col("stock") - F.col("_before")).alias("_short"))
+        decided = materialize(
+            per_order.filter(F.col("_acc") | F.col("_short")).select(
+                "orderid", F.when(F.col("_acc"), "accepted").otherwise("rejected").alias("_d")),
+            "settlement_round")
+        decided_parts.append(decided)
+        used = (pending.join(decided.filter(F.col("_d") == "accepted"), "orderid", "left_semi")
                 .groupBy("prod_id").agg(F.sum("q").alias("_used")))
-        stock = (stock.join(used, "prod_id", "left")
-                 .select("prod_id", (F.col("stock") - F.coalesce("_used", F.lit(0))).alias("stock"))
-                 .checkpoint())
-        pending = (pending.join(accepted, "orderid", "left_anti")
-                   .join(rejected, "orderid", "left_anti").checkpoint())
+        pending = materialize(
+            pending.join(decided, "orderid", "left_anti").join(used, "prod_id", "left")
+            .withColumn("stock", F.col("stock") - F.coalesce("_used", F.lit(0))).drop("_used"),
+            "settlement_pending")
     spark = orders.sparkSession
-    empty = spark.createDataFrame([], "orderid bigint")
-
-    def union_all(parts):
-        out = empty
-        for p in parts:
-            out = out.unionByName(p)
-        return out
-
-    rejected_all = union_all(rejected_parts).withColumn("_d", F.lit("rejected"))
+    decided_all = spark.createDataFrame([], "orderid bigint, _d string")
+    for part in decided_parts:
+        decided_all = decided_all.unionByName(part)
     deferred = pending.select("orderid").distinct().withColumn("_d", F.lit("deferred"))
-    decided = rejected_all.unionByName(deferred)
+    decided = decided_all.unionByName(deferred)
     decisions = (orders.join(decided, "orderid", "left")
                  .select("orderid", "customerid", "seq",
                          F.coalesce("_d", F.lit("accepted")).alias("decision")))
@@ -250,7 +245,8 @@ def open_new_carts(db: Tables, requests: DataFrame, as_of: dt.date,
     :mod:`reelmart.operators.sequence`).  Returns rows of ``shop_orders``.
     """
     start = max_key(db.shop_orders, "orderid") + 1
-    numbered = number_rows(requests.select("seq", "customerid"), ["seq"], "orderid", start)
+    numbered = number_rows(requests.select("seq", "customerid"), ["seq", "customerid"], "orderid",
+                           start, chunk_by=(F.col("seq"), True))
     return numbered.select(
         "orderid", F.lit(as_of).cast("date").alias("orderdate"), "customerid",
         dec("0.00").cast(MONEY_TYPE).alias("netamount"), dec(tax).cast("decimal(5,2)").alias("tax"),

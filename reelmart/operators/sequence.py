@@ -4,16 +4,21 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key
 to one task, and an unpartitioned window sends the whole table there.
 Both helpers here use the two-pass parallel scan instead:
 
-1. range-partition the rows on ``(group, order)`` into chunks, so a hot
-   group is cut into several chunks handled by different tasks, and
-   checkpoint that assignment (range boundaries come from a sample, so
-   the chunk ids must be fixed once for both passes below and for any
-   recomputation after a lost executor);
+1. cut the rows into ordered chunks, so a hot group is spread over several
+   tasks;
 2. take the running value inside each ``(chunk, group)``;
 3. total each ``(chunk, group)`` (a small table: at most chunks x groups
    rows) and turn those totals into offsets with a window per group;
 4. add each row's offset.
 
+Chunks must be the same in steps 2 and 3 and after any recomputation.
+When the caller names a numeric column that leads the order
+(``chunk_by``), chunks are equal-width ranges of it between its minimum and
+maximum: a pure function of the row, so nothing has to be stored.
+Otherwise rows are range-partitioned on ``(group, order)`` and the
+assignment is checkpointed once, because range boundaries come from a
+sample that could differ between two evaluations.
+
 The order columns must make the order total within a group, so the result
 is deterministic.
 """
@@ -38,17 +43,49 @@ def _chunk_count(df: DataFrame, chunks: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _equal_width_chunks(df: DataFrame, key: Column, ascending: bool, n: int,
+                        bounds: tuple[int, int] | None = None) -> DataFrame | None:
+    """Add ``_chunk`` from equal-width ranges of ``key``; None when ``df`` is empty.
+
+    ``bounds`` (lowest, highest key) may be given to save the scan that finds them;
+    keys outside them still get valid, ordered chunk ids.
+    """
+    if bounds is None:
+        row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        if row["lo"] is None:
+            return None
+        bounds = (int(row["lo"]), int(row["hi"]))
+    lo, hi = int(bounds[0]), int(bounds[1])
+    width = max(1, -(-(hi - lo + 1) // n))
+    offset = (key - F.lit(lo)) if ascending else (F.lit(hi) - key)
+    chunk = F.floor(offset / F.lit(width)).cast("int")
+    return df.withColumn("_chunk", F.least(F.greatest(chunk, F.lit(0)), F.lit(n - 1)))
+
+
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                  value: Column | str, out: str, chunks: int | None = None) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per group, in order, this row included."""
+                  value: Column | str, out: str, chunks: int | None = None,
+                  chunk_by: tuple | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per group, in order, this row included.
+
+    ``chunk_by = (column, ascending)`` or ``(column, ascending, lowest,
+    highest)`` names an integral column (or expression) by which
+    ``order_cols`` sort first, in that direction, and optionally its range.
+    """
     group_cols = list(group_cols)
     n = _chunk_count(df, chunks)
     value_col = F.col(value) if isinstance(value, str) else value
-    checkpoint_root(df.sparkSession)
-    chunked = (df.withColumn("_value", value_col)
-               .repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
-               .withColumn("_chunk", F.spark_partition_id())
-               .checkpoint())
+    valued = df.withColumn("_value", value_col)
+    chunked = None
+    if chunk_by is not None:
+        bounds = tuple(chunk_by[2:4]) if len(chunk_by) == 4 else None
+        chunked = _equal_width_chunks(valued, chunk_by[0], chunk_by[1], n, bounds)
+        if chunked is None:
+            return df.withColumn(out, F.lit(None).cast("bigint"))
+    else:
+        checkpoint_root(df.sparkSession)
+        chunked = (valued.repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
+                   .withColumn("_chunk", F.spark_partition_id())
+                   .checkpoint())
     in_chunk = (Window.partitionBy("_chunk", *group_cols).orderBy(*_cols(order_cols))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.withColumn("_local", F.sum("_value").over(in_chunk))
@@ -68,14 +105,17 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                out: str = "rank", chunks: int | None = None) -> DataFrame:
+                out: str = "rank", chunks: int | None = None,
+                chunk_by: tuple | None = None) -> DataFrame:
     """Add ``out``: the 1-based row number per group in the given order."""
-    ranked = running_total(df, group_cols, order_cols, F.lit(1).cast("bigint"), out, chunks)
+    ranked = running_total(df, group_cols, order_cols, F.lit(1).cast("bigint"), out, chunks,
+                           chunk_by)
     return ranked.withColumn(out, F.col(out).cast("int"))
 
 
 def number_rows(df: DataFrame, order_cols: Sequence, out: str, start: int = 1,
-                chunks: int | None = None) -> DataFrame:
+                chunks: int | None = None,
+                chunk_by: tuple | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers ``start, start + 1, ...`` over the whole table in order."""
-    numbered = running_total(df, [], order_cols, F.lit(1).cast("bigint"), out, chunks)
+    numbered = running_total(df, [], order_cols, F.lit(1).cast("bigint"), out, chunks, chunk_by)
     return numbered.withColumn(out, (F.col(out) + F.lit(int(start) - 1)).cast("bigint"))

@@ -11,11 +11,14 @@
 9. backfill order totals from the deflated lines.
 
 Each table is written once to a new folder and read back, which both
-materialises surrogate ids and cuts the lineage between steps.
+materialises surrogate ids and cuts the lineage between steps.  The order
+above is the order of dependencies; independent steps run concurrently.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +56,13 @@ def normalize_to(spark: SparkSession, raw: DataFrame, value: str, id_name: str,
 
 
 def migrate(db: Tables, out: str, as_of_year: int, seed: int = 0,
-            max_balance: int = 100) -> dict[str, str]:
-    """Run the clean-up and write every new table under ``out``; returns table name -> path."""
+            max_balance: int = 100, parallel_writes: int = 4) -> dict[str, str]:
+    """Run the clean-up and write every new table under ``out``; returns table name -> path.
+
+    Steps that do not depend on each other are submitted as concurrent Spark
+    jobs (up to ``parallel_writes`` at a time), so small tables do not
+    leave the cluster idle while they are written one after another.
+    """
     spark = db.shop_orders.sparkSession
     paths: dict[str, str] = {}
 
@@ -63,19 +71,29 @@ def migrate(db: Tables, out: str, as_of_year: int, seed: int = 0,
         return spark.read.parquet(paths[name])
 
     lines = save("orderdetail_merged", merge_duplicate_lines(db.orderdetail))
-    save("key_violations", check_keys(db.replace(orderdetail=lines)))
     balances = seed_balances(db.customers, max_balance, seed).withColumnRenamed("balance", "_seed")
     customers = (evolve_customers(db.customers).join(balances, "customerid", "left")
                  .withColumn("balance", F.coalesce("_seed", F.col("balance"))).drop("_seed"))
-    save("customers", customers)
-    save("imdb_movies", split_year_range(db.imdb_movies))
-    save("alerts", spark.createDataFrame([], "empty_date timestamp, inventoryid bigint"))
-    for raw, value, id_name, dim_name, bridge_name, carry in NORMALISED:
+
+    def normalise(raw, value, id_name, dim_name, bridge_name, carry):
         normalize_to(spark, db[raw], value, id_name, f"{out}/{dim_name}", carry)
         paths[dim_name] = f"{out}/{dim_name}/dimension"
         paths[bridge_name] = f"{out}/{dim_name}/bridge"
-    deflated = save("orderdetail", deflate_line_prices(db, as_of_year, lines=lines))
-    save("orders", backfill_order_totals(db, lines=deflated))
+
+    def backfill():
+        deflated = save("orderdetail", deflate_line_prices(db, as_of_year, lines=lines))
+        save("orders", backfill_order_totals(db, lines=deflated))
+
+    steps = [
+        lambda: save("key_violations", check_keys(db.replace(orderdetail=lines))),
+        lambda: save("customers", customers),
+        lambda: save("imdb_movies", split_year_range(db.imdb_movies)),
+        lambda: save("alerts", spark.createDataFrame([], "empty_date timestamp, inventoryid bigint")),
+        backfill,
+    ] + [lambda spec=spec: normalise(*spec) for spec in NORMALISED]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
     return paths
 
 

@@ -70,3 +70,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if "://" not in local:
         os.makedirs(os.path.dirname(local), exist_ok=True)
     return path
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once, and the files survive the loss of any executor.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
