@@ -28,8 +28,10 @@ def top_sales(db: Tables, year1: int, year2: int) -> DataFrame:
 
     Units are summed per film over all its products and over closed orders
     only.  Ties are kept.  The year range becomes a date range on
-    ``orderdate`` so that it reaches the Parquet scan; the per-year maximum
-    is a grouped aggregate joined back, so no year is sorted in one task.
+    ``orderdate`` so that it reaches the Parquet scan.  ``rank() == 1`` is
+    planned with a partial window-group limit before the shuffle, so each
+    task sends only its best films per year, and the sales are computed
+    once.
 
     Returns ``year int, movieid bigint, film string, sales bigint``.
     """
@@ -45,8 +47,8 @@ def top_sales(db: Tables, year1: int, year2: int) -> DataFrame:
                 .groupBy("year", "movieid").agg(F.sum("units").alias("sales")))
     per_film = per_film.join(db.imdb_movies.select("movieid", F.col("movietitle").alias("film")),
                              "movieid")
-    best = per_film.groupBy("year").agg(F.max("sales").alias("sales"))
-    return (per_film.join(best, ["year", "sales"])
+    best = Window.partitionBy("year").orderBy(F.col("sales").desc())
+    return (per_film.withColumn("_rank", F.rank().over(best)).filter(F.col("_rank") == 1)
             .select(F.col("year").cast("int"), "movieid", "film",
                     F.col("sales").cast("bigint")))
 
