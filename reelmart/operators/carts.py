@@ -7,13 +7,13 @@ exist only as the result of guest commands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import DEFAULT_TAX, MONEY_TYPE, WIDE_MONEY_TYPE, dec, with_tax
 from reelmart.operators.events import cart_commands, guest_commands, guest_merges
 from reelmart.operators.migrate import merge_duplicate_lines
-from reelmart.operators.sequence import rank_within
+from reelmart.operators.sequence import rank_within, running_aggregates
 from reelmart.sources.tables import Tables
 
 
@@ -192,38 +192,53 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
     lines before the commands.  Returns every command with
     ``present_after``, ``quantity_after`` and ``refused``.
 
-    The sequential rules are evaluated with running window aggregates, not
-    by collecting each line's commands: whether a line exists only changes
-    on deletes and on adds, so a running maximum of their event ids gives
-    it; the quantity is the last "anchor" (an add that creates the line or
-    an accepted set) plus the adds since, capped at the stock.
+    The sequential rules are evaluated with running aggregates instead of
+    collecting each line's commands:
+
+    1. whether a line exists only changes on deletes (``set`` to 0 or less)
+       and on adds, so the latest of each, before and after every command,
+       gives it;
+    2. adds to an existing line are counted as they come;
+    3. the quantity is the last "anchor" (an add that creates the line, or
+       an accepted ``set``) plus the adds since, capped at the stock.
+
+    All three are parallel scans split into ``event_id`` ranges, so a cart
+    line with a very long command history is spread over several tasks.
     """
     k = ["orderid", "prod_id"]
     df = (commands.join(initial.select(*k, F.col("quantity").alias("q0")), k, "left")
           .withColumn("present0", F.col("q0").isNotNull()))
+    bounds = commands.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    by_event = (F.col("event_id"), True, bounds["lo"] or 0, bounds["hi"] or 0)
+    order = [F.col("event_id")]
     is_add = F.col("op") == "add"
     is_del = (F.col("op") == "set") & (F.col("quantity").isNull() | (F.col("quantity") <= 0))
     is_set = (F.col("op") == "set") & (F.col("quantity") > 0)
     can_create = F.col("stock").isNull() | (F.col("stock") >= 1)
-    upto = Window.partitionBy(*k).orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*k).orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-
-    def presence(w):
-        last_del = F.max(F.when(is_del, F.col("event_id"))).over(w)
-        last_add = F.max(F.when(is_add & can_create, F.col("event_id"))).over(w)
-        return (F.when(last_del.isNull() & last_add.isNull(), F.col("present0"))
-                .otherwise(F.coalesce(last_add, F.lit(-1)) > F.coalesce(last_del, F.lit(-1))))
-
-    df = df.withColumn("present_before", presence(before)).withColumn("present_after", presence(upto))
+    del_id = F.when(is_del, F.col("event_id"))
+    add_id = F.when(is_add & can_create, F.col("event_id"))
+    df = running_aggregates(df, k, order, {
+        "_del_upto": (del_id, "max", True), "_del_before": (del_id, "max", False),
+        "_add_upto": (add_id, "max", True), "_add_before": (add_id, "max", False)},
+        chunk_by=by_event)
+
+    def presence(last_del, last_add):
+        return (F.when(F.col(last_del).isNull() & F.col(last_add).isNull(), F.col("present0"))
+                .otherwise(F.coalesce(F.col(last_add), F.lit(-1)) > F.coalesce(F.col(last_del), F.lit(-1))))
+
+    df = (df.withColumn("present_before", presence("_del_before", "_add_before"))
+          .withColumn("present_after", presence("_del_upto", "_add_upto"))
+          .drop("_del_upto", "_del_before", "_add_upto", "_add_before"))
+    grows = is_add & F.col("present_before")
+    df = running_aggregates(df, k, order, {
+        "_grow_n": (F.when(grows, 1).otherwise(0), "sum", True)}, chunk_by=by_event)
     creates = is_add & ~F.col("present_before") & can_create
     accepted_set = is_set & F.col("present_before") & (
         F.col("stock").isNull() | (F.col("quantity") <= F.col("stock")))
-    grows = is_add & F.col("present_before")
-    df = df.withColumn("_grow_n", F.sum(F.when(grows, 1).otherwise(0)).over(upto))
     anchor_value = F.when(creates, F.lit(1)).when(accepted_set, F.col("quantity"))
-    df = df.withColumn("_anchor", F.max(F.when(
-        creates | accepted_set,
-        F.struct(F.col("event_id"), anchor_value.alias("v"), F.col("_grow_n").alias("g")))).over(upto))
+    anchor = F.when(creates | accepted_set, F.struct(
+        F.col("event_id"), anchor_value.alias("v"), F.col("_grow_n").alias("g")))
+    df = running_aggregates(df, k, order, {"_anchor": (anchor, "max", True)}, chunk_by=by_event)
     base = F.coalesce(F.col("_anchor.v"), F.col("q0"))
     grown = F.col("_grow_n") - F.coalesce(F.col("_anchor.g"), F.lit(0))
     capped = (F.when(F.col("stock").isNull(), base + grown)

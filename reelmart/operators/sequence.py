@@ -62,46 +62,81 @@ def _equal_width_chunks(df: DataFrame, key: Column, ascending: bool, n: int,
     return df.withColumn("_chunk", F.least(F.greatest(chunk, F.lit(0)), F.lit(n - 1)))
 
 
-def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                  value: Column | str, out: str, chunks: int | None = None,
-                  chunk_by: tuple | None = None) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per group, in order, this row included.
+def _chunked(df: DataFrame, group_cols: list, order_cols: Sequence, n: int,
+             chunk_by: tuple | None) -> DataFrame | None:
+    if chunk_by is not None:
+        bounds = tuple(chunk_by[2:4]) if len(chunk_by) == 4 else None
+        return _equal_width_chunks(df, chunk_by[0], chunk_by[1], n, bounds)
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
+            .withColumn("_chunk", F.spark_partition_id())
+            .checkpoint())
 
-    ``chunk_by = (column, ascending)`` or ``(column, ascending, lowest,
-    highest)`` names an integral column (or expression) by which
-    ``order_cols`` sort first, in that direction, and optionally its range.
+
+_COMBINE = {"sum": F.sum, "max": F.max}
+
+
+def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                       specs: dict[str, tuple], chunks: int | None = None,
+                       chunk_by: tuple | None = None) -> DataFrame:
+    """Add running aggregates per group, in order, with the parallel scan.
+
+    ``specs`` maps an output column to ``(expression, how, inclusive)``:
+    ``how`` is ``"sum"`` or ``"max"`` (any orderable type, structs
+    included) and ``inclusive`` says whether the current row counts.  NULL
+    inputs are skipped; a running max over no rows is NULL, a sum is 0.
     """
     group_cols = list(group_cols)
     n = _chunk_count(df, chunks)
-    value_col = F.col(value) if isinstance(value, str) else value
-    valued = df.withColumn("_value", value_col)
-    chunked = None
-    if chunk_by is not None:
-        bounds = tuple(chunk_by[2:4]) if len(chunk_by) == 4 else None
-        chunked = _equal_width_chunks(valued, chunk_by[0], chunk_by[1], n, bounds)
-        if chunked is None:
-            return df.withColumn(out, F.lit(None).cast("bigint"))
-    else:
-        checkpoint_root(df.sparkSession)
-        chunked = (valued.repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
-                   .withColumn("_chunk", F.spark_partition_id())
-                   .checkpoint())
-    in_chunk = (Window.partitionBy("_chunk", *group_cols).orderBy(*_cols(order_cols))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = chunked.withColumn("_local", F.sum("_value").over(in_chunk))
-    totals = chunked.groupBy("_chunk", *group_cols).agg(F.sum("_value").alias("_total"))
-    before = (Window.partitionBy(*group_cols).orderBy("_chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    inputs = {f"_in{i}": spec[0] for i, spec in enumerate(specs.values())}
+    valued = df.withColumns(inputs)
+    chunked = _chunked(valued, group_cols, order_cols, n, chunk_by)
+    if chunked is None:
+        return df.withColumns({out: F.lit(None) for out in specs})
+    ordered = Window.partitionBy("_chunk", *group_cols).orderBy(*_cols(order_cols))
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumns({
+        f"_loc{i}": _COMBINE[how](F.col(f"_in{i}")).over(upto if inclusive else before)
+        for i, (_, how, inclusive) in enumerate(specs.values())})
+    totals = chunked.groupBy("_chunk", *group_cols).agg(*[
+        _COMBINE[how](F.col(f"_in{i}")).alias(f"_tot{i}")
+        for i, (_, how, _) in enumerate(specs.values())])
+    earlier = (Window.partitionBy(*group_cols).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
     renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
     offsets = totals.select(
         F.col("_chunk").alias("_ochunk"),
         *[F.col(c).alias(a) for c, a in renamed.items()],
-        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+        *[_COMBINE[how](F.col(f"_tot{i}")).over(earlier).alias(f"_off{i}")
+          for i, (_, how, _) in enumerate(specs.values())])
     cond = [F.col("_chunk") == F.col("_ochunk")] + [
         F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
     joined = local.join(offsets, cond, "inner").drop("_ochunk", *renamed.values())
-    return (joined.withColumn(out, F.col("_local") + F.col("_offset"))
-            .drop("_value", "_chunk", "_local", "_offset"))
+    outputs = {}
+    for i, (out, (_, how, _)) in enumerate(specs.items()):
+        loc, off = F.col(f"_loc{i}"), F.col(f"_off{i}")
+        if how == "sum":
+            outputs[out] = F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))
+        else:
+            outputs[out] = F.when(loc.isNull(), off).when(off.isNull(), loc).otherwise(
+                F.greatest(loc, off))
+    helper = [c for c in joined.columns if c.startswith(("_in", "_loc", "_off"))] + ["_chunk"]
+    return joined.withColumns(outputs).drop(*helper)
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
+                  value: Column | str, out: str, chunks: int | None = None,
+                  chunk_by: tuple | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per group, in order, this row included.
+
+    ``chunk_by = (column, ascending)`` or ``(column, ascending, lowest,
+    highest)`` names an integral column (or expression) by which
+    ``order_cols`` sort first, in that direction, and optionally its range.
+    """
+    value_col = F.col(value) if isinstance(value, str) else value
+    return running_aggregates(df, group_cols, order_cols, {out: (value_col, "sum", True)},
+                              chunks, chunk_by)
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
