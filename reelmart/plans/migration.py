@@ -1,4 +1,4 @@
-"""The full schema clean-up, in the fixed order of the original migration.
+"""The full schema clean-up, in its fixed order.
 
 1. merge duplicate order lines;
 2. count key violations (the constraints the clean schema declares);
