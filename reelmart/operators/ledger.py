@@ -26,6 +26,9 @@ from reelmart.sources.tables import Tables
 
 DEFAULT_MAX_ROUNDS = 200
 
+#: Pending order lines up to which a settlement round runs plain per-product windows.
+SMALL_ROUND_ROWS = 1_000_000
+
 
 def authorize_checkouts(db: Tables) -> DataFrame:
     """Approve each checkout request when the chosen wallet covers the cart.
@@ -96,7 +99,8 @@ class Settlement:
 
 
 def settle(db: Tables, to_settle: DataFrame | None = None,
-           max_rounds: int = DEFAULT_MAX_ROUNDS) -> Settlement:
+           max_rounds: int = DEFAULT_MAX_ROUNDS,
+           small_rounds_rows: int = SMALL_ROUND_ROWS) -> Settlement:
     """Accept or reject orders as a whole on stock, in ``seq`` order, never overselling.
 
     The answer equals taking the orders one by one (an order passes when
@@ -113,7 +117,10 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
     The earliest pending order is always decided, so rounds end.  Stock is
     reduced by the accepted orders and the rest goes to the next round.
     Each round's decisions and the shrunken pending lines (with the stock
-    left for their products) are written as tables, which cuts the lineage.  Orders left after
+    left for their products) are written as tables, which cuts the lineage.
+    Rounds whose pending lines number at most ``small_rounds_rows`` use
+    plain per-product windows (no product can then overload a task);
+    larger rounds use the chunked parallel scan.  Orders left after
     ``max_rounds`` are reported with ``decision = 'deferred'``.
 
     ``decisions`` has ``orderid, customerid, seq, decision`` (``accepted``,
@@ -129,15 +136,20 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
     order = [F.col("seq"), F.col("orderid")]
     rounds = 0
     decided_parts = []
-    while rounds < max_rounds and not pending.isEmpty():
+    while rounds < max_rounds:
+        size = pending.count()
+        if size == 0:
+            break
         rounds += 1
-        demand = running_total(pending, ["prod_id"], order, F.col("q"), "cum", chunk_by=by_seq)
+        chunks = 1 if size <= small_rounds_rows else None
+        demand = running_total(pending, ["prod_id"], order, F.col("q"), "cum", chunks=chunks,
+                               chunk_by=by_seq)
         fits = demand.groupBy("orderid").agg(F.bool_and(F.col("cum") <= F.col("stock")).alias("ok"))
         marked = (pending.join(fits, "orderid")
                   .withColumn("_acc", F.col("ok")).drop("ok"))
         consumed = running_total(marked, ["prod_id"], order,
                                  F.when(F.col("_acc"), F.col("q")).otherwise(F.lit(0)), "_before",
-                                 chunk_by=by_seq)
+                                 chunks=chunks, chunk_by=by_seq)
         per_order = consumed.groupBy("orderid").agg(
             F.bool_and("_acc").alias("_acc"),
             F.bool_or(F.col("q") > F.col("stock") - F.col("_before")).alias("_short"))

@@ -81,6 +81,10 @@ def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
                        chunk_by: tuple | None = None) -> DataFrame:
     """Add running aggregates per group, in order, with the parallel scan.
 
+    ``chunks=1`` evaluates plain windows instead; callers use it only when
+    they have counted the input and it is small enough for one task per
+    group.
+
     ``specs`` maps an output column to ``(expression, how, inclusive)``:
     ``how`` is ``"sum"`` or ``"max"`` (any orderable type, structs
     included) and ``inclusive`` says whether the current row counts.  NULL
@@ -88,6 +92,8 @@ def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     """
     group_cols = list(group_cols)
     n = _chunk_count(df, chunks)
+    if n == 1:
+        return _single_pass(df, group_cols, order_cols, specs)
     inputs = {f"_in{i}": spec[0] for i, spec in enumerate(specs.values())}
     valued = df.withColumns(inputs)
     chunked = _chunked(valued, group_cols, order_cols, n, chunk_by)
@@ -125,6 +131,18 @@ def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     return joined.withColumns(outputs).drop(*helper)
 
 
+def _single_pass(df: DataFrame, group_cols: list, order_cols: Sequence, specs: dict) -> DataFrame:
+    """The same aggregates as plain windows; for inputs known to be small."""
+    ordered = Window.partitionBy(*group_cols).orderBy(*_cols(order_cols))
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    outputs = {}
+    for out, (expr, how, inclusive) in specs.items():
+        agg = _COMBINE[how](expr).over(upto if inclusive else before)
+        outputs[out] = F.coalesce(agg, F.lit(0)) if how == "sum" else agg
+    return df.withColumns(outputs)
+
+
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
                   value: Column | str, out: str, chunks: int | None = None,
                   chunk_by: tuple | None = None) -> DataFrame:

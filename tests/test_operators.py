@@ -155,8 +155,9 @@ def test_settle_equals_sequential_loop_on_random_contention(spark):
     wants = [{p: rnd.randint(1, 3) for p in rnd.sample(range(1, 6), rnd.randint(1, 3))} for _ in range(30)]
     db = _settle_db(spark, stock, wants)
     expected, _ = sequential(stock, wants)
-    got = dict(rows(ledger.settle(db).decisions, "orderid", "decision"))
-    assert [got[i + 1] == "accepted" for i in range(len(wants))] == expected
+    for small in (0, 10_000):
+        got = dict(rows(ledger.settle(db, small_rounds_rows=small).decisions, "orderid", "decision"))
+        assert [got[i + 1] == "accepted" for i in range(len(wants))] == expected
 
 
 def test_charge_and_reward_money(spark):
