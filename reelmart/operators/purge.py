@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.quality import FOREIGN_KEYS, ForeignKey
 from reelmart.sources.tables import Tables
 
 
@@ -44,23 +45,85 @@ def purge_impact(db: Tables, cities: Sequence[str]) -> DataFrame:
                   for c in ("customers", "orders", "lines")])
 
 
+class DeleteBlocked(RuntimeError):
+    """An alert still refers to an inventory row that the delete would remove."""
+
+
+#: The key column that other tables refer to, per table.
+REFERENCED_KEYS = {
+    "customers": "customerid", "shop_orders": "orderid", "products": "prod_id",
+    "imdb_movies": "movieid", "imdb_people": "personid", "inventory": "prod_id",
+}
+
+
+def cascade_delete_rows(db: Tables, table: str, keys: DataFrame,
+                        fks: Sequence[ForeignKey] = FOREIGN_KEYS,
+                        alerts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Delete the rows of ``table`` whose key is in ``keys`` and everything that depends on them.
+
+    The foreign keys are walked from the table down, each table after all
+    of its parents: a child row goes when any of its foreign keys points at
+    a deleted parent row.  Each step joins the child with the distinct
+    deleted keys of each parent and flags the hits; the flag splits the
+    child into victims and survivors in one pass.  NULL keys never match.
+    An alert on a deleted inventory row blocks the whole delete
+    (:class:`DeleteBlocked`), as alerts do not cascade.  Returns, for every
+    table touched, its survivors under the table's name and its removed
+    rows under ``deleted_<table>``.
+    """
+    key = REFERENCED_KEYS[table]
+    wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+    result = {table: db[table].join(wanted, key, "left_anti"),
+              f"deleted_{table}": db[table].join(wanted, key, "left_semi")}
+    reach = _reachable(table, fks)
+    remaining = [t for t in dict.fromkeys(fk.child for fk in fks) if t in reach and t != table]
+    while remaining:
+        for child in remaining:
+            links = [fk for fk in fks if fk.child == child and fk.parent in reach]
+            if all(f"deleted_{fk.parent}" in result for fk in links):
+                break
+        else:
+            raise RuntimeError("the foreign keys form a cycle")
+        flagged = db[child].withColumn("_gone", F.lit(False))
+        for i, fk in enumerate(links):
+            gone = (result[f"deleted_{fk.parent}"].select(F.col(fk.parent_column).alias(fk.column))
+                    .distinct().withColumn(f"_hit{i}", F.lit(True)))
+            flagged = (flagged.join(gone, fk.column, "left")
+                       .withColumn("_gone", F.col("_gone") | F.coalesce(f"_hit{i}", F.lit(False)))
+                       .drop(f"_hit{i}"))
+        columns = db[child].columns
+        result[f"deleted_{child}"] = flagged.filter("_gone").select(*columns)
+        result[child] = flagged.filter(~F.col("_gone")).select(*columns)
+        remaining.remove(child)
+    if "deleted_inventory" in result:
+        if alerts is None:
+            alerts = db.inventory.filter(F.col("stock") == 0).select(
+                F.col("prod_id").alias("inventoryid"))
+        gone = result["deleted_inventory"].select(F.col("prod_id").alias("inventoryid"))
+        if not alerts.join(gone, "inventoryid", "left_semi").isEmpty():
+            raise DeleteBlocked("alerts refer to inventory rows the delete would remove")
+    return result
+
+
+def _reachable(table: str, fks: Sequence[ForeignKey]) -> set[str]:
+    """Tables that depend on ``table`` through the foreign keys, the table included."""
+    seen, frontier = {table}, [table]
+    while frontier:
+        parent = frontier.pop()
+        for fk in fks:
+            if fk.parent == parent and fk.child not in seen:
+                seen.add(fk.child)
+                frontier.append(fk.child)
+    return seen
+
+
 def cascade_delete(db: Tables, victims: DataFrame) -> dict[str, DataFrame]:
     """Remove customers (``victims`` has ``customerid``), their orders and those orders' lines.
 
     Returns the surviving ``customers``, ``shop_orders`` and ``orderdetail``
     and the removed rows of each under ``deleted_*``.
     """
-    ids = victims.select("customerid").distinct()
-    gone_orders = db.shop_orders.join(ids, "customerid", "left_semi")
-    gone_ids = gone_orders.select("orderid")
-    return {
-        "customers": db.customers.join(ids, "customerid", "left_anti"),
-        "shop_orders": db.shop_orders.join(ids, "customerid", "left_anti"),
-        "orderdetail": db.orderdetail.join(gone_ids, "orderid", "left_anti"),
-        "deleted_customers": db.customers.join(ids, "customerid", "left_semi"),
-        "deleted_shop_orders": gone_orders,
-        "deleted_orderdetail": db.orderdetail.join(gone_ids, "orderid", "left_semi"),
-    }
+    return cascade_delete_rows(db, "customers", victims.select("customerid"))
 
 
 def delete_counts(result: dict[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import D, event, line, make_db, order
@@ -313,3 +314,25 @@ def test_docs_with_all_actors_empty_list_matches_nothing(spark):
 def test_genre_sets_sorted_distinct(spark):
     db = make_db(spark, imdb_moviegenres=[dict(movieid=1, genre=g) for g in ["b", "a", "b"]])
     assert [r["genres"] for r in movie_genres(db).collect()] == [["a", "b"]]
+
+
+def test_cascade_from_products_and_blocking_alert(spark):
+    db = make_db(spark,
+                 imdb_movies=[dict(movieid=1, movietitle="A", year="2000"), dict(movieid=2, movietitle="B", year="2001")],
+                 products=[dict(prod_id=10, movieid=1, price=D("1.00"), description="d"),
+                           dict(prod_id=20, movieid=2, price=D("1.00"), description="d")],
+                 inventory=[dict(prod_id=10, stock=3, sales=0), dict(prod_id=20, stock=0, sales=1)],
+                 shop_orders=[order(1, 1, "2023-01-01", "Paid")],
+                 orderdetail=[line(1, 10, "1.00", 1), line(1, 20, "1.00", 1), line(1, 10, "1.00", 1)],
+                 imdb_moviegenres=[dict(movieid=1, genre="x"), dict(movieid=2, genre="y")],
+                 imdb_credits=[dict(personid=5, movieid=1, role="actor")])
+    ids = spark.createDataFrame([(1,)], "movieid bigint")
+    result = purge.cascade_delete_rows(db, "imdb_movies", ids)
+    assert rows(result["products"], "prod_id") == [(20,)]
+    assert rows(result["deleted_orderdetail"], "prod_id") == [(10,), (10,)]
+    assert rows(result["orderdetail"], "prod_id") == [(20,)]
+    assert rows(result["imdb_moviegenres"], "movieid") == [(2,)]
+    assert result["deleted_imdb_credits"].count() == 1
+    assert "shop_orders" not in result
+    with pytest.raises(purge.DeleteBlocked):
+        purge.cascade_delete_rows(db, "products", spark.createDataFrame([(20,)], "prod_id bigint"))
