@@ -172,23 +172,32 @@ def max_keys(db: Tables) -> DataFrame:
     return out.select("table", F.coalesce("m", F.lit(0)).cast("bigint").alias("max_id"))
 
 
-def column_stats(df: DataFrame, columns: Sequence[str], top: int = 10) -> DataFrame:
+def column_stats(df: DataFrame, columns: Sequence[str], top: int = 10,
+                 approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Profile columns: NULL share, distinct count and the ``top`` most common values.
 
     The columns are unpivoted into ``(column, value)`` pairs and counted in
     one aggregation.  The top-``top`` filter on ``row_number`` lets Spark
     cut each column to ``top`` rows per task before the shuffle.
 
+    With ``approximate`` the distinct count is a HyperLogLog estimate
+    (relative error ``rsd``) taken straight from the rows.
+
     Returns ``column, rank int, value string, count bigint, nulls double, distinct bigint``.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("cv")).select("cv.column", "cv.value")
     per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    per_column = per_value.groupBy("column").agg(
-        F.sum("count").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_rows"),
-        F.count("value").alias("distinct"))
+    if approximate:
+        per_column = long.groupBy("column").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_rows"),
+            F.approx_count_distinct("value", rsd).alias("distinct"))
+    else:
+        per_column = per_value.groupBy("column").agg(
+            F.sum("count").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_rows"),
+            F.count("value").alias("distinct"))
     ranked = (per_value.filter(F.col("value").isNotNull())
               .withColumn("rank", F.row_number().over(
                   Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value"))))

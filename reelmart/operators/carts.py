@@ -130,15 +130,19 @@ def apply_guest_commands(db: Tables) -> DataFrame:
     return guest_cart_lines(db, skip_alerted=True)
 
 
-def quote_guest_carts(db: Tables, tax: str = str(DEFAULT_TAX)) -> DataFrame:
+def quote_guest_carts(db: Tables, tax: str = str(DEFAULT_TAX), as_written: bool = False) -> DataFrame:
     """Price guest carts: ``cart_id, lines, amount, total``.
 
     ``amount`` sums list price x quantity over lines of existing, priced,
     non-alerted products (alerted ones add 0); ``total`` adds the tax.
+    With ``as_written`` the unit prices are first cut to whole dollars, as
+    the shop's cart total once did (its displayed lines kept the cents).
     """
     lines = guest_cart_lines(db, skip_alerted=False)
     priced = (db.products.filter(F.col("price").isNotNull()).select("prod_id", "price")
               .join(alerted_products(db), "prod_id", "left_anti"))
+    if as_written:
+        priced = priced.withColumn("price", F.floor("price").cast(MONEY_TYPE))
     amounts = lines.join(priced, "prod_id", "left").withColumn(
         "_amount", F.coalesce(F.col("price") * F.col("quantity"), dec("0.00")))
     per_cart = amounts.groupBy("cart_id").agg(F.count(F.lit(1)).alias("lines"),

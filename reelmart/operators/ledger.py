@@ -215,7 +215,7 @@ def raise_stock_alerts(db: Tables, accepted_lines: DataFrame, new_inventory: Dat
     return alerts.select("inventoryid", "empty_date").unionByName(fresh)
 
 
-def charge_and_reward(db: Tables, decisions: DataFrame) -> DataFrame:
+def charge_and_reward(db: Tables, decisions: DataFrame, as_written: bool = False) -> DataFrame:
     """Debit the paying wallet once per accepted order and add 5% loyalty points.
 
     The wallet is chosen by the customer's latest checkout method before
@@ -224,6 +224,10 @@ def charge_and_reward(db: Tables, decisions: DataFrame) -> DataFrame:
     the lines first); points gained are ``round(cost x 0.05)`` per order.
     Returns ``customerid, balance, loyalty`` for customers with an
     accepted order.
+
+    With ``as_written`` each accepted order also takes ``round(totalamount)``
+    from the balance whichever wallet paid: the second debit of a checkout
+    that charged the cents wallet once in cents and once in dollars.
     """
     accepted = decisions.filter(F.col("decision") == "accepted").select("orderid", "customerid", "seq")
     totals = backfill_order_totals(db).select("orderid", "totalamount")
@@ -240,11 +244,14 @@ def charge_and_reward(db: Tables, decisions: DataFrame) -> DataFrame:
     per_customer = per_order.groupBy("customerid").agg(
         F.sum(F.when(~F.coalesce("_points", F.lit(False)), F.col("_cost")).otherwise(0)).alias("_money"),
         F.sum(F.when(F.coalesce("_points", F.lit(False)), F.col("_cost")).otherwise(0)).alias("_spent"),
-        F.sum("_gain").alias("_gain"))
+        F.sum("_gain").alias("_gain"),
+        F.sum(F.round(F.coalesce("totalamount", dec("0.00"))).cast("bigint") if as_written
+              else F.lit(0)).alias("_second"))
     return (per_customer.join(db.customers.select("customerid", "balance", "loyalty"),
                               "customerid", "left")
             .select("customerid",
-                    (F.coalesce("balance", F.lit(0)) - F.col("_money")).cast("bigint").alias("balance"),
+                    (F.coalesce("balance", F.lit(0)) - F.col("_money") - F.col("_second"))
+                    .cast("bigint").alias("balance"),
                     (F.coalesce("loyalty", F.lit(0)) - F.col("_spent") + F.col("_gain"))
                     .cast("int").alias("loyalty")))
 
@@ -312,7 +319,7 @@ def order_deltas(orders: DataFrame, changes: DataFrame) -> DataFrame:
                     (F.col("totalamount") + F.col("_dt")).cast(MONEY_TYPE).alias("totalamount")))
 
 
-def apply_promos(db: Tables) -> DataFrame:
+def apply_promos(db: Tables, as_written: bool = False) -> DataFrame:
     """Reprice open-cart lines from list price less the customer's promo percentage.
 
     The latest promo event per customer wins; a NULL promo changes
@@ -320,24 +327,33 @@ def apply_promos(db: Tables) -> DataFrame:
     promo/100), 2)``, computed from the list price so promos never
     compound, and the cart's net and total are recomputed.  Returns
     ``orderid, prod_id, price, netamount, totalamount`` per repriced line.
+
+    With ``as_written`` the promo is used as a fraction (``list x (1 -
+    promo)``), the lines of all the customer's orders are repriced while
+    only open carts get new amounts, and a NULL promo sets the prices to
+    NULL; this reproduces figures that were computed that way.
     """
     promos = (promo_changes(db.shop_events).groupBy("customerid")
               .agg(F.max(F.struct("event_id", "promo")).alias("_p"))
-              .select("customerid", F.col("_p.promo").alias("promo"))
-              .filter(F.col("promo").isNotNull()))
-    carts = (db.shop_orders.filter(F.col("status").isNull())
-             .select("orderid", "customerid", "tax").join(promos, "customerid"))
-    lines = (db.orderdetail.join(carts.select("orderid", "promo"), "orderid")
+              .select("customerid", F.col("_p.promo").alias("promo")))
+    if not as_written:
+        promos = promos.filter(F.col("promo").isNotNull())
+    orders = db.shop_orders.select("orderid", "customerid", "tax", "status").join(promos, "customerid")
+    if not as_written:
+        orders = orders.filter(F.col("status").isNull())
+    lines = (db.orderdetail.join(orders.select("orderid", "promo"), "orderid")
              .join(db.products.select("prod_id", F.col("price").alias("_list")), "prod_id", "left"))
-    unit = F.round(F.col("_list") * (F.lit(1) - F.col("promo") * dec("0.01")), 2)
+    share = F.col("promo") if as_written else F.col("promo") * dec("0.01")
+    unit = F.round(F.col("_list") * (F.lit(1) - share), 2)
     lines = lines.withColumn("_repriced", F.col("_list").isNotNull()).withColumn(
         "new_price", F.when(F.col("_repriced"), (F.col("quantity") * unit).cast(MONEY_TYPE))
         .otherwise(F.col("price")))
     nets = lines.groupBy("orderid").agg(
         F.sum(F.coalesce("new_price", dec("0.00"))).alias("_net"))
+    carts = orders.filter(F.col("status").isNull())
     amounts = carts.join(nets, "orderid").select(
         "orderid", F.col("_net").cast(MONEY_TYPE).alias("netamount"),
         with_tax(F.col("_net"), F.col("tax")).cast(MONEY_TYPE).alias("totalamount"))
-    return (lines.filter("_repriced").join(amounts, "orderid")
+    return (lines.filter("_repriced").join(amounts, "orderid", "left")
             .select("orderid", "prod_id", F.col("new_price").alias("price"),
                     "netamount", "totalamount"))

@@ -336,3 +336,31 @@ def test_cascade_from_products_and_blocking_alert(spark):
     assert "shop_orders" not in result
     with pytest.raises(purge.DeleteBlocked):
         purge.cascade_delete_rows(db, "products", spark.createDataFrame([(20,)], "prod_id bigint"))
+
+
+def test_written_variants(spark):
+    db = make_db(spark, products=[dict(prod_id=1, movieid=1, price=D("12.99"), description="d"),
+                                  dict(prod_id=2, movieid=1, price=D("10.00"), description="d")],
+                 shop_events=[event(1, "guest_set", cart_id=9, prod_id=1, quantity=2),
+                              event(2, "promo", customerid=1, promo=10),
+                              event(3, "checkout", customerid=1, method="use_money")],
+                 customers=[dict(customerid=1, username="u", balance=5000, loyalty=0)],
+                 shop_orders=[order(1, 1, "2023-01-01", None, net="28.83", total="33.15"),
+                              order(2, 1, "2022-01-01", "Paid")],
+                 orderdetail=[line(1, 2, "10.00", 1), line(2, 2, "10.00", 1)])
+    assert rows(carts.quote_guest_carts(db, as_written=True), "total") == [(D("27.60"),)]
+    decisions = spark.createDataFrame([(1, 1, 5, "accepted")],
+                                      "orderid bigint, customerid bigint, seq bigint, decision string")
+    assert rows(ledger.charge_and_reward(db, decisions, as_written=True), "balance") == [(1652,)]
+    written = ledger.apply_promos(db, as_written=True)
+    assert rows(written, "orderid", "price") == [(1, D("-90.00")), (2, D("-90.00"))]
+    assert rows(ledger.apply_promos(db), "orderid", "price") == [(1, D("9.00"))]
+
+
+def test_column_stats_approximate_distinct(spark):
+    df = spark.createDataFrame([(i % 37, None if i % 5 == 0 else "x") for i in range(400)],
+                               "a bigint, b string")
+    exact = {r["column"]: r["distinct"] for r in analytics.column_stats(df, ["a", "b"], 3).collect()}
+    approx = {r["column"]: r["distinct"] for r in analytics.column_stats(df, ["a", "b"], 3, approximate=True).collect()}
+    assert exact == {"a": 37, "b": 1}
+    assert abs(approx["a"] - 37) <= 2 and approx["b"] == 1
