@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Database dumps are often Latin-9 (ISO-8859-15), which the CSV reader
+    # accepts only with the JVM's full list of charsets.
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 

@@ -59,7 +59,10 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     """Read one raw table with its declared schema.
 
     ``fmt`` is ``parquet`` (the default), ``csv`` (gzip, with a header
-    row; ``encoding`` may be e.g. ``ISO-8859-15``) or ``json``.
+    row; ``encoding`` may be e.g. ``ISO-8859-15``, which needs
+    ``spark.sql.legacy.javaCharsets=true`` as set by
+    :func:`reelmart.session.build_session`) or ``json``.  Malformed CSV or
+    JSON rows fail the read.
     """
     schema = schema_of(name)
     path = table_path(base, name, fmt)

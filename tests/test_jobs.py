@@ -156,3 +156,13 @@ def test_sql_functions_match_operators(spark, small):
     assert sorted(map(tuple, sql_hits)) == sorted(map(tuple, op_hits))
     months = spark.sql("SELECT month_text(DATE'2016-04-09') AS m").first()["m"]
     assert months == "201604"
+
+
+def test_latin9_csv_dump_loads(spark, tmp_path):
+    import gzip
+    from reelmart.sources.tables import read_table
+    # Made-up names with Latin-9 letters for the test.
+    with gzip.open(tmp_path / "imdb_people.csv.gz", "wb") as f:
+        f.write("personid,name\n1,\"Müller, Jürgen\"\n2,\"Œuvre, Zoë\"\n".encode("iso-8859-15"))
+    people = read_table(spark, str(tmp_path), "imdb_people", "csv", "ISO-8859-15").collect()
+    assert [(r["personid"], r["name"]) for r in people] == [(1, "Müller, Jürgen"), (2, "Œuvre, Zoë")]
