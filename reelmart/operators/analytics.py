@@ -242,3 +242,18 @@ def top_products(db: Tables, k: int = 100) -> DataFrame:
     units = (db.orderdetail.join(closed_orders(db).select("orderid"), "orderid")
              .groupBy("prod_id").agg(F.sum("quantity").cast("bigint").alias("units")))
     return units.orderBy(F.col("units").desc(), F.col("prod_id")).limit(int(k))
+
+
+def orders_by_month_status(db: Tables) -> DataFrame:
+    """Orders and summed totals per order month and status (NULL status = open carts).
+
+    A grouped count with map-side combining; on a table written by
+    ``write_clustered`` (folders per month, files sorted by status) the
+    same query with a month filter reads only that month's folder.
+
+    Returns ``month string, status string, orders bigint, total decimal(28,2)``.
+    """
+    return (db.shop_orders.groupBy(month_text("orderdate").alias("month"), "status")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("totalamount").cast(WIDE_MONEY_TYPE).alias("total"))
+            .select("month", "status", F.col("orders").cast("bigint"), "total"))

@@ -327,3 +327,20 @@ def merge_guest_carts(db: Tables) -> DataFrame:
         db.orderdetail.join(targets.select("orderid").distinct(), "orderid", "left_semi"))
     kept = stored.join(allowed.select("orderid", "prod_id"), ["orderid", "prod_id"], "left_anti")
     return kept.select("orderid", "prod_id", "quantity", "price").unionByName(allowed)
+
+
+def cart_demand_by_product(db: Tables) -> DataFrame:
+    """Units asked for in open carts per product, against its stock.
+
+    ``short`` is true when the product has a non-NULL stock below the
+    summed demand, i.e. not every open cart holding it could be paid.
+    Lines are summed per product map-side before the inventory join.
+
+    Returns ``prod_id bigint, carts bigint, units bigint, stock int, short boolean``.
+    """
+    demand = (db.orderdetail.join(open_orders(db).select("orderid"), "orderid", "left_semi")
+              .groupBy("prod_id").agg(F.count_distinct("orderid").alias("carts"),
+                                      F.sum("quantity").alias("units")))
+    return (demand.join(db.inventory.select("prod_id", "stock"), "prod_id", "left")
+            .select("prod_id", F.col("carts").cast("bigint"), F.col("units").cast("bigint"), "stock",
+                    F.coalesce(F.col("stock") < F.col("units"), F.lit(False)).alias("short")))

@@ -607,3 +607,15 @@ def sql_entry_points_job(spark, tables_dir):
     lo, hi = order_year_range(db)
     register_sql(spark, db)
     return spark.sql(f"SELECT * FROM top_sales({lo}, {hi})")
+
+
+# ---------------------------------------------------------------- further reports
+
+def orders_by_month_status_job(spark, tables_dir):
+    """Orders and totals per month and status."""
+    return analytics.orders_by_month_status(_db(spark, tables_dir))
+
+
+def cart_demand_by_product_job(spark, tables_dir):
+    """Open-cart demand per product against stock."""
+    return carts.cart_demand_by_product(_db(spark, tables_dir))
