@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import first_year, strip_title_tag
 from reelmart.operators.catalog import credited_names, empty_names, movie_genres
+from reelmart.session import materialize
 from reelmart.sources.tables import Tables
 
 SEPARATOR = "\u001f"
@@ -206,8 +207,13 @@ def build_documents(db: Tables, films: DataFrame, with_related: bool = True,
 
 def export_documents(db: Tables, country: str = DEFAULT_COUNTRY,
                      n: int = DEFAULT_DOC_COUNT) -> DataFrame:
-    """Documents for a country's ``n`` newest films."""
-    return build_documents(db, latest_by_country(db, country, n))
+    """Documents for a country's ``n`` newest films.
+
+    The film set feeds six branches (genres, directors, cast, titles and
+    the two related lists), so it is written once and read back instead of
+    being recomputed by each branch.
+    """
+    return build_documents(db, materialize(latest_by_country(db, country, n), "document_films"))
 
 
 def docs_by_genre_years(db: Tables, genre: str = "Sci-Fi", lo: int = 1994,
