@@ -52,3 +52,17 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],
        .sortWithinPartitions(*keys)
        .write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path))
     return path
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
+                   fmt: str = "parquet") -> DataFrame:
+    """Save ``df`` as a table bucketed and sorted on ``key``; returns the table.
+
+    Two tables bucketed the same way on their join key (for example orders
+    and order lines on ``orderid``) are joined without a shuffle on either
+    side: each task reads matching buckets.  The files go to ``path``; the
+    table name is registered in the session catalog.
+    """
+    (df.write.mode("errorifexists").format(fmt).bucketBy(buckets, key).sortBy(key)
+       .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import os
 
@@ -166,3 +168,20 @@ def test_latin9_csv_dump_loads(spark, tmp_path):
         f.write("personid,name\n1,\"Müller, Jürgen\"\n2,\"Œuvre, Zoë\"\n".encode("iso-8859-15"))
     people = read_table(spark, str(tmp_path), "imdb_people", "csv", "ISO-8859-15").collect()
     assert [(r["personid"], r["name"]) for r in people] == [(1, "Müller, Jürgen"), (2, "Œuvre, Zoë")]
+
+
+def test_bucketed_orders_join_without_shuffle(spark, small, tmp_path):
+    from reelmart.sources.sinks import write_bucketed
+    db = load_tables(spark, small)
+    orders = write_bucketed(db.shop_orders, "bucketed_orders", str(tmp_path / "o"), "orderid", 4)
+    lines = write_bucketed(db.orderdetail, "bucketed_lines", str(tmp_path / "l"), "orderid", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lines.join(orders, "orderid")
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            joined.explain()
+        assert "SortMergeJoin" in buffer.getvalue() and "Exchange" not in buffer.getvalue()
+        assert joined.count() == db.orderdetail.join(db.shop_orders, "orderid").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
