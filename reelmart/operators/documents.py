@@ -248,10 +248,10 @@ def docs_with_all_actors(db: Tables, actors: Sequence[str]) -> DataFrame:
     Returns ``movieid, movietitle, actors`` (the film's sorted distinct cast).
     """
     wanted = list(dict.fromkeys(actors))
-    if not wanted:
-        spark = db.imdb_movies.sparkSession
-        return spark.createDataFrame([], "movieid bigint, movietitle string, actors array<string>")
     cast = credited_names(db, "actor")
+    if not wanted:
+        return (db.imdb_movies.filter(F.lit(False))
+                .select("movieid", "movietitle", empty_names().alias("actors")))
     matching = (cast.filter(F.col("name").isin(wanted))
                 .groupBy("movieid").agg(F.count_distinct("name").alias("hits"))
                 .filter(F.col("hits") == len(wanted)).select("movieid"))
