@@ -319,14 +319,15 @@ def order_deltas(orders: DataFrame, changes: DataFrame) -> DataFrame:
                     (F.col("totalamount") + F.col("_dt")).cast(MONEY_TYPE).alias("totalamount")))
 
 
-def apply_promos(db: Tables, as_written: bool = False) -> DataFrame:
+def repriced_lines(db: Tables, as_written: bool = False) -> DataFrame:
     """Reprice open-cart lines from list price less the customer's promo percentage.
 
     The latest promo event per customer wins; a NULL promo changes
     nothing.  Each priced line becomes ``quantity x round(list x (1 -
     promo/100), 2)``, computed from the list price so promos never
     compound, and the cart's net and total are recomputed.  Returns
-    ``orderid, prod_id, price, netamount, totalamount`` per repriced line.
+    ``orderid, prod_id, price, quantity, netamount, totalamount`` per
+    repriced line (one row per stored line, repeats included).
 
     With ``as_written`` the promo is used as a fraction (``list x (1 -
     promo)``), the lines of all the customer's orders are repriced while
@@ -355,5 +356,10 @@ def apply_promos(db: Tables, as_written: bool = False) -> DataFrame:
         "orderid", F.col("_net").cast(MONEY_TYPE).alias("netamount"),
         with_tax(F.col("_net"), F.col("tax")).cast(MONEY_TYPE).alias("totalamount"))
     return (lines.filter("_repriced").join(amounts, "orderid", "left")
-            .select("orderid", "prod_id", F.col("new_price").alias("price"),
+            .select("orderid", "prod_id", F.col("new_price").alias("price"), "quantity",
                     "netamount", "totalamount"))
+
+
+def apply_promos(db: Tables, as_written: bool = False) -> DataFrame:
+    """:func:`repriced_lines` without the quantity: ``orderid, prod_id, price, netamount, totalamount``."""
+    return repriced_lines(db, as_written).drop("quantity")

@@ -129,21 +129,25 @@ def test_ledger_stream_conserves_stock(spark, small, tmp_path):
     summary = ledger_stream.stream_ledger(spark, f"{small}/shop_events.parquet", db, out,
                                           f"{out}/_ck", seed=3).collect()
     assert summary and sum(r["events"] for r in summary) > 0
-    last = max(r["batch"] for r in summary)
-    state = f"{out}/state/batch={last}"
-    inventory = spark.read.parquet(f"{state}/inventory")
+    state = ledger_stream.current_state(spark, db, f"{out}/state")
+    inventory = state.inventory
     before = {r["prod_id"]: (r["stock"], r["sales"]) for r in db.inventory.collect()}
-    for r in inventory.collect():
+    after = inventory.collect()
+    assert len(after) == len(before)
+    for r in after:
         stock, sales = before[r["prod_id"]]
         if stock is not None:
             assert r["stock"] >= 0
             assert r["stock"] + r["sales"] == stock + sales
-    customers_after = spark.read.parquet(f"{state}/customers")
+    customers_after = state.customers
     assert customers_after.count() == customers_after.select("customerid").distinct().count()
     added = sum(r["new_customers"] for r in summary)
     assert customers_after.count() == db.customers.count() + added
-    orders_after = spark.read.parquet(f"{state}/shop_orders")
+    orders_after = state.shop_orders
     assert orders_after.count() == orders_after.select("orderid").distinct().count()
+    assert state.orderdetail.count() == db.orderdetail.count()
+    sold = sum(r["sales"] for r in after) - sum(v[1] for v in before.values())
+    assert (sold > 0) == (sum(r["accepted"] for r in summary) > 0)
 
 
 def test_sql_functions_match_operators(spark, small):
