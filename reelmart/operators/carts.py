@@ -14,6 +14,7 @@ from reelmart.functions.expressions import DEFAULT_TAX, MONEY_TYPE, WIDE_MONEY_T
 from reelmart.operators.events import cart_commands, guest_commands, guest_merges
 from reelmart.operators.migrate import merge_duplicate_lines
 from reelmart.operators.sequence import rank_within, running_aggregates
+from reelmart.session import materialize
 from reelmart.sources.tables import Tables
 
 
@@ -188,7 +189,12 @@ def order_history(db: Tables, customer_ids=None) -> DataFrame:
                         empty).alias("lines")))
 
 
-def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
+#: Command counts up to which the fold runs plain per-line windows.
+SMALL_FOLD_ROWS = 1_000_000
+
+
+def fold_cart_commands(commands: DataFrame, initial: DataFrame,
+                       small_rows: int = SMALL_FOLD_ROWS) -> DataFrame:
     """Apply ordered add/set commands to cart lines with a stock cap.
 
     ``commands``: ``event_id, orderid, prod_id, op, quantity, stock`` (stock
@@ -208,12 +214,16 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
 
     All three are parallel scans split into ``event_id`` ranges, so a cart
     line with a very long command history is spread over several tasks.
+    When there are at most ``small_rows`` commands (counted first), plain
+    per-line windows do the same work with fewer shuffles.
     """
     k = ["orderid", "prod_id"]
     df = (commands.join(initial.select(*k, F.col("quantity").alias("q0")), k, "left")
           .withColumn("present0", F.col("q0").isNotNull()))
-    bounds = commands.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    bounds = commands.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
     by_event = (F.col("event_id"), True, bounds["lo"] or 0, bounds["hi"] or 0)
+    chunks = 1 if bounds["n"] <= small_rows else None
     order = [F.col("event_id")]
     is_add = F.col("op") == "add"
     is_del = (F.col("op") == "set") & (F.col("quantity").isNull() | (F.col("quantity") <= 0))
@@ -224,7 +234,7 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
     df = running_aggregates(df, k, order, {
         "_del_upto": (del_id, "max", True), "_del_before": (del_id, "max", False),
         "_add_upto": (add_id, "max", True), "_add_before": (add_id, "max", False)},
-        chunk_by=by_event)
+        chunks=chunks, chunk_by=by_event)
 
     def presence(last_del, last_add):
         return (F.when(F.col(last_del).isNull() & F.col(last_add).isNull(), F.col("present0"))
@@ -235,14 +245,15 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
           .drop("_del_upto", "_del_before", "_add_upto", "_add_before"))
     grows = is_add & F.col("present_before")
     df = running_aggregates(df, k, order, {
-        "_grow_n": (F.when(grows, 1).otherwise(0), "sum", True)}, chunk_by=by_event)
+        "_grow_n": (F.when(grows, 1).otherwise(0), "sum", True)}, chunks=chunks, chunk_by=by_event)
     creates = is_add & ~F.col("present_before") & can_create
     accepted_set = is_set & F.col("present_before") & (
         F.col("stock").isNull() | (F.col("quantity") <= F.col("stock")))
     anchor_value = F.when(creates, F.lit(1)).when(accepted_set, F.col("quantity"))
     anchor = F.when(creates | accepted_set, F.struct(
         F.col("event_id"), anchor_value.alias("v"), F.col("_grow_n").alias("g")))
-    df = running_aggregates(df, k, order, {"_anchor": (anchor, "max", True)}, chunk_by=by_event)
+    df = running_aggregates(df, k, order, {"_anchor": (anchor, "max", True)}, chunks=chunks,
+                            chunk_by=by_event)
     base = F.coalesce(F.col("_anchor.v"), F.col("q0"))
     grown = F.col("_grow_n") - F.coalesce(F.col("_anchor.g"), F.lit(0))
     capped = (F.when(F.col("stock").isNull(), base + grown)
@@ -269,7 +280,8 @@ def apply_cart_commands(db: Tables) -> dict[str, DataFrame]:
     not exist or have no price, are ignored.  Returns ``lines`` (the final
     lines of every touched cart line still present, priced at quantity x
     list price), ``refused`` (refused commands) and ``changes`` (the net
-    line-change feed: insert, update or delete per touched line).
+    line-change feed: insert, update or delete per touched line).  The
+    fold is written once, since all three outputs read it.
     """
     cmds = (cart_commands(db.shop_events)
             .withColumnRenamed("cart_id", "orderid")
@@ -279,7 +291,8 @@ def apply_cart_commands(db: Tables) -> dict[str, DataFrame]:
             .join(db.inventory.select("prod_id", "stock"), "prod_id", "left"))
     initial = merge_duplicate_lines(db.orderdetail.join(
         open_orders(db).select("orderid"), "orderid", "left_semi"))
-    folded = fold_cart_commands(cmds.drop("list_price"), initial)
+    cmds = materialize(cmds.drop("list_price"), "cart_commands")
+    folded = materialize(fold_cart_commands(cmds, initial), "cart_fold")
     k = ["orderid", "prod_id"]
     last = (folded.groupBy(*k).agg(F.max(F.struct(
         "event_id", "present_after", "quantity_after", "present0", "q0")).alias("s"))

@@ -244,7 +244,11 @@ def test_cart_fold_equals_sequential_loop(spark):
         refused_all += refused
     commands = spark.createDataFrame(cmd_rows, "event_id bigint, orderid bigint, prod_id bigint, op string, quantity int, stock int")
     initial = spark.createDataFrame(init_rows, "orderid bigint, prod_id bigint, quantity int")
-    folded = carts.fold_cart_commands(commands, initial)
+    for small in (0, 10_000):
+        _check_fold(carts.fold_cart_commands(commands, initial, small_rows=small), expected, refused_all)
+
+
+def _check_fold(folded, expected, refused_all):
     last = (folded.groupBy("orderid").agg(F.max(F.struct("event_id", "present_after", "quantity_after")).alias("s"))
             .select("orderid", "s.present_after", "s.quantity_after"))
     got = {r["orderid"]: (r["quantity_after"] if r["present_after"] else None) for r in last.collect()}
