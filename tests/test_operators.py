@@ -368,3 +368,25 @@ def test_column_stats_approximate_distinct(spark):
     approx = {r["column"]: r["distinct"] for r in analytics.column_stats(df, ["a", "b"], 3, approximate=True).collect()}
     assert exact == {"a": 37, "b": 1}
     assert abs(approx["a"] - 37) <= 2 and approx["b"] == 1
+
+
+def test_guest_merge_replaces_stored_quantity(spark):
+    db = make_db(spark, products=[dict(prod_id=1, movieid=1, price=D("2.50"), description="d"),
+                                  dict(prod_id=2, movieid=1, price=D("4.00"), description="d")],
+                 inventory=[dict(prod_id=1, stock=5, sales=0), dict(prod_id=2, stock=1, sales=0)],
+                 shop_orders=[order(7, 3, "2023-01-01", None), order(9, 3, "2023-01-02", None)],
+                 orderdetail=[line(7, 1, "7.50", 3), line(7, 2, "4.00", 1)],
+                 shop_events=[event(1, "guest_set", cart_id=500, prod_id=1, quantity=1),
+                              event(2, "guest_set", cart_id=500, prod_id=2, quantity=2),
+                              event(3, "guest_merge", cart_id=500, customerid=3)])
+    out = carts.merge_guest_carts(db)
+    assert rows(out, "orderid", "prod_id", "quantity", "price") == [
+        (7, 1, 1, D("2.50")), (7, 2, 1, D("4.00"))]
+
+
+def test_shortfall_boundaries(spark):
+    db = make_db(spark, shop_orders=[order(1, 1, "2023-01-01", None), order(2, 1, "2023-01-01", "Paid")],
+                 inventory=[dict(prod_id=1, stock=3, sales=0), dict(prod_id=2, stock=3, sales=0)],
+                 orderdetail=[line(1, 1, "1.00", 3), line(1, 2, "1.00", 4), line(1, 3, "1.00", 99),
+                              line(2, 2, "1.00", 9)])
+    assert rows(carts.stock_shortfalls(db), "orderid", "prod_id", "quantity", "stock") == [(1, 2, 4, 3)]
