@@ -108,18 +108,22 @@ def distinct_cities_job(spark, tables_dir):
 
 
 def approx_distinct_cities_job(spark, tables_dir):
+    """Estimated distinct customer cities per order month and card type (HyperLogLog)."""
     return analytics.approx_distinct_cities(_db(spark, tables_dir))
 
 
 def count_by_status_job(spark, tables_dir):
+    """Orders per status: open carts (NULL), Shipped, Paid and Processed."""
     return analytics.count_by_status(_db(spark, tables_dir))
 
 
 def distinct_usernames_job(spark, tables_dir):
+    """Every distinct customer username."""
     return analytics.distinct_usernames(_db(spark, tables_dir))
 
 
 def max_keys_job(spark, tables_dir):
+    """The highest customer and order ids."""
     return analytics.max_keys(_db(spark, tables_dir))
 
 
@@ -141,60 +145,74 @@ def purge_impact_job(spark, tables_dir):
 
 
 def genre_sales_by_year_job(spark, tables_dir):
+    """Units and revenue per genre and order year over closed orders."""
     return analytics.genre_sales_by_year(_db(spark, tables_dir))
 
 
 def approx_top_products_job(spark, tables_dir):
+    """The 100 most sold products by units over closed orders."""
     return analytics.top_products(_db(spark, tables_dir), 100)
 
 
 # ---------------------------------------------------------------- catalogue
 
 def movies_by_year_job(spark, tables_dir):
+    """Films whose year text is exactly '1949'."""
     return catalog.movies_by_year(_db(spark, tables_dir), "1949")
 
 
 def list_genres_job(spark, tables_dir):
+    """The distinct genre names."""
     return catalog.list_genres(_db(spark, tables_dir))
 
 
 def search_movies_job(spark, tables_dir):
+    """Films with 'the' in the title and a genre matching '%a%'."""
     return catalog.search_movies(_db(spark, tables_dir), SEARCH_TITLE, SEARCH_GENRES)
 
 
 def movie_genres_job(spark, tables_dir):
+    """Each film with its sorted genre names."""
     return catalog.movie_genres(_db(spark, tables_dir))
 
 
 def movie_directors_job(spark, tables_dir):
+    """Each film with its sorted director names."""
     return catalog.movie_directors(_db(spark, tables_dir))
 
 
 def movie_details_job(spark, tables_dir):
+    """Every film with a genre, with its genres and directors."""
     return catalog.movie_details(_db(spark, tables_dir))
 
 
 def catalog_page_job(spark, tables_dir):
+    """The first 100 films by id with genre and director lists."""
     return catalog.catalog_page(_db(spark, tables_dir), 100)
 
 
 def search_page_job(spark, tables_dir):
+    """Up to 1000 search hits with genre and director lists."""
     return catalog.search_page(_db(spark, tables_dir), SEARCH_TITLE, SEARCH_GENRES, 1000)
 
 
 def movie_products_job(spark, tables_dir):
+    """Every product with an inventory row, with its stock."""
     return catalog.movie_products(_db(spark, tables_dir))
 
 
 def product_cards_job(spark, tables_dir):
+    """Title, price and description of stocked products."""
     return catalog.product_cards(_db(spark, tables_dir))
 
 
 def product_price_stock_job(spark, tables_dir):
+    """List price and stock of every product."""
     return catalog.product_price_stock(_db(spark, tables_dir))
 
 
 def sold_out_products_job(spark, tables_dir):
+    """Products whose stock is 0, with their alert."""
     return catalog.sold_out_products(_db(spark, tables_dir))
 
 
@@ -207,10 +225,12 @@ def latest_by_country_job(spark, tables_dir):
 
 
 def most_related_movies_job(spark, tables_dir):
+    """Up to 10 films whose genres include all of each film's genres."""
     return documents.most_related_movies(_db(spark, tables_dir), 10)
 
 
 def related_movies_job(spark, tables_dir):
+    """Up to 10 films sharing at least half but not all of each film's genres."""
     return documents.related_movies(_db(spark, tables_dir), 10)
 
 
@@ -224,6 +244,7 @@ def export_film_documents_job(spark, tables_dir):
 
 
 def docs_by_genre_years_job(spark, tables_dir):
+    """Films of the genre with the most rows whose first year is 1994 to 1998."""
     db = _db(spark, tables_dir)
     return documents.docs_by_genre_years(db, busiest_genre(db), 1994, 1998)
 
@@ -249,11 +270,13 @@ def docs_with_all_actors_job(spark, tables_dir):
 # ---------------------------------------------------------------- clean-up and quality
 
 def split_year_range_job(spark, tables_dir):
+    """Films with numeric start and end years, written as a new table."""
     out = new_output_dir(spark, "imdb_movies")
     return _saved(spark, migrate.split_year_range(_db(spark, tables_dir).imdb_movies), out)
 
 
 def _normalize_job(spark, tables_dir, raw, value, id_name, carry=()):
+    """Normalise one attribute, write dimension and bridge, return them joined."""
     db = _db(spark, tables_dir)
     out = new_output_dir(spark, f"normalized_{value}")
     dimension, bridge = normalize_to(spark, db[raw], value, id_name, out, carry)
@@ -261,16 +284,19 @@ def _normalize_job(spark, tables_dir, raw, value, id_name, carry=()):
 
 
 def normalize_genres_job(spark, tables_dir):
+    """Genre dimension and film-genre bridge, written; returned joined."""
     return _normalize_job(spark, tables_dir, "imdb_moviegenres", "genre", "genreid").select(
         "movieid", "genreid", "genre")
 
 
 def normalize_countries_job(spark, tables_dir):
+    """Country dimension and film-country bridge, written; returned joined."""
     return _normalize_job(spark, tables_dir, "imdb_moviecountries", "country", "countryid").select(
         "movieid", "countryid", "country")
 
 
 def normalize_languages_job(spark, tables_dir):
+    """Language dimension and film-language bridge (with notes), written; returned joined."""
     return _normalize_job(spark, tables_dir, "imdb_movielanguages", "language", "languageid",
                           ("extrainformation",)).select(
         "movieid", "languageid", "language",
@@ -286,16 +312,19 @@ def migrate_schema_job(spark, tables_dir):
 
 
 def merge_duplicate_lines_job(spark, tables_dir):
+    """Order lines with repeated (order, product) pairs merged, written as a new table."""
     out = new_output_dir(spark, "orderdetail_merged")
     return _saved(spark, migrate.merge_duplicate_lines(_db(spark, tables_dir).orderdetail), out)
 
 
 def evolve_customers_job(spark, tables_dir):
+    """Customers with wallet and promo columns and without personal columns, written."""
     out = new_output_dir(spark, "customers_evolved")
     return _saved(spark, migrate.evolve_customers(_db(spark, tables_dir).customers), out)
 
 
 def seed_balances_job(spark, tables_dir):
+    """A reproducible opening balance of 0 to 100 per customer (seed 42)."""
     return migrate.seed_balances(_db(spark, tables_dir).customers, 100, SEED)
 
 
@@ -307,15 +336,18 @@ def deflate_line_prices_job(spark, tables_dir):
 
 
 def backfill_order_totals_job(spark, tables_dir):
+    """Orders with missing amounts filled from their lines, written as a new table."""
     out = new_output_dir(spark, "orders_backfilled")
     return _saved(spark, migrate.backfill_order_totals(_db(spark, tables_dir)), out)
 
 
 def check_keys_job(spark, tables_dir):
+    """Key, not-null and length rule violations per table."""
     return quality.check_keys(_db(spark, tables_dir))
 
 
 def check_foreign_keys_job(spark, tables_dir):
+    """Orphan counts per foreign key; the orphan rows are written beside."""
     db = _db(spark, tables_dir)
     out = new_output_dir(spark, "orphans")
     orphans = _saved(spark, quality.orphan_rows(db), out)
@@ -332,6 +364,7 @@ def validate_signups_job(spark, tables_dir):
 
 
 def load_raw_tables_job(spark, tables_dir):
+    """Rows and declared columns of every raw table, read with schema checks."""
     return load_raw_tables(spark, tables_dir)
 
 
@@ -394,36 +427,44 @@ def register_customers_job(spark, tables_dir):
 
 
 def update_customers_job(spark, tables_dir):
+    """Customers after their profile updates."""
     return customers.update_customers(_db(spark, tables_dir))
 
 
 def top_up_balances_job(spark, tables_dir):
+    """Customer balances after wallet top-ups."""
     return customers.top_up_balances(_db(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- carts and orders
 
 def order_lines_job(spark, tables_dir):
+    """Every order line with title, list price and paid amount."""
     return carts.order_lines(_db(spark, tables_dir))
 
 
 def open_carts_job(spark, tables_dir):
+    """Each customer's cart with its visible lines."""
     return carts.open_carts(_db(spark, tables_dir))
 
 
 def stock_shortfalls_job(spark, tables_dir):
+    """Open-cart lines asking for more than the stock."""
     return carts.stock_shortfalls(_db(spark, tables_dir))
 
 
 def cart_summary_job(spark, tables_dir):
+    """Line count, units and amount of every open cart."""
     return carts.cart_summary(_db(spark, tables_dir))
 
 
 def quote_guest_carts_job(spark, tables_dir):
+    """Guest carts priced with tax."""
     return carts.quote_guest_carts(_db(spark, tables_dir))
 
 
 def order_history_job(spark, tables_dir):
+    """Every customer's closed orders, newest first, with nested lines."""
     return carts.order_history(_db(spark, tables_dir))
 
 
@@ -437,18 +478,22 @@ def apply_cart_commands_job(spark, tables_dir):
 
 
 def apply_guest_commands_job(spark, tables_dir):
+    """Guest carts after their set commands."""
     return carts.apply_guest_commands(_db(spark, tables_dir))
 
 
 def merge_guest_carts_job(spark, tables_dir):
+    """Stored carts after merging the guest carts of customers who logged in."""
     return carts.merge_guest_carts(_db(spark, tables_dir))
 
 
 def authorize_checkouts_job(spark, tables_dir):
+    """Approve or refuse every checkout request against the chosen wallet."""
     return ledger.authorize_checkouts(_db(spark, tables_dir))
 
 
 def set_order_status_job(spark, tables_dir):
+    """Every order with its new status and whether it became Paid."""
     return ledger.set_order_status(_db(spark, tables_dir))
 
 
@@ -477,6 +522,7 @@ def purge_cities_job(spark, tables_dir):
 
 
 def apply_line_changes_job(spark, tables_dir):
+    """Order amounts after the line-change feed; rejected changes are written beside."""
     out = new_output_dir(spark, "line_changes")
     result = ledger.apply_line_changes(_db(spark, tables_dir))
     write_table(result["rejected"], f"{out}/rejected")
@@ -484,6 +530,7 @@ def apply_line_changes_job(spark, tables_dir):
 
 
 def apply_promos_job(spark, tables_dir):
+    """Open-cart lines repriced by the customers' latest promos."""
     return ledger.apply_promos(_db(spark, tables_dir))
 
 
@@ -519,12 +566,14 @@ def _settled(spark, db):
 
 
 def apply_inventory_sales_job(spark, tables_dir):
+    """Inventory after moving the accepted orders' quantities to sales."""
     db = _db(spark, tables_dir)
     out, _, accepted = _settled(spark, db)
     return _saved(spark, ledger.apply_inventory_sales(db, accepted), f"{out}/inventory")
 
 
 def raise_stock_alerts_job(spark, tables_dir):
+    """Alerts after settlement, stamped with the last event time."""
     db = _db(spark, tables_dir)
     out, _, accepted = _settled(spark, db)
     inventory = _saved(spark, ledger.apply_inventory_sales(db, accepted), f"{out}/inventory")
@@ -532,6 +581,7 @@ def raise_stock_alerts_job(spark, tables_dir):
 
 
 def charge_and_reward_job(spark, tables_dir):
+    """Wallets of customers with accepted orders after charges and points."""
     db = _db(spark, tables_dir)
     _, decisions, _ = _settled(spark, db)
     return ledger.charge_and_reward(db, decisions)
@@ -547,6 +597,7 @@ def open_new_carts_job(spark, tables_dir):
 
 
 def checkout_batch_job(spark, tables_dir):
+    """Every checkout request processed end to end; new tables are written beside."""
     db = _db(spark, tables_dir)
     out = new_output_dir(spark, "checkout")
     return checkout_batch(db, out, last_event_time(db))
@@ -567,12 +618,14 @@ def stream_order_totals_job(spark, tables_dir):
 
 
 def stream_wallet_topups_job(spark, tables_dir):
+    """Balances kept current from the top-up stream of the event log."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_wallet_topups")
     return upkeep.stream_wallet_topups(spark, f"{tables_dir}/shop_events.parquet", db.customers, out, ck)
 
 
 def stream_signup_quarantine_job(spark, tables_dir):
+    """Sign-ups validated as they stream in; valid and quarantined rows written."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_signups")
     return upkeep.stream_signup_quarantine(spark, f"{tables_dir}/shop_events.parquet", db.customers,
@@ -580,12 +633,14 @@ def stream_signup_quarantine_job(spark, tables_dir):
 
 
 def stream_stock_alerts_job(spark, tables_dir):
+    """Running stock per product from the stream of inserted lines, with alerts."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_stock_alerts")
     return upkeep.stream_stock_alerts(spark, f"{tables_dir}/shop_events.parquet", db.inventory, out, ck)
 
 
 def stream_cart_lines_job(spark, tables_dir):
+    """Stored cart lines kept current from the stream of cart commands."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_cart_lines")
     return upkeep.stream_cart_lines(spark, f"{tables_dir}/shop_events.parquet", db.shop_orders,
