@@ -189,3 +189,34 @@ def test_bucketed_orders_join_without_shuffle(spark, small, tmp_path):
         assert joined.count() == db.orderdetail.join(db.shop_orders, "orderid").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_profiles_by_username_include_namesakes(spark):
+    from helpers import make_db
+    db = make_db(spark, customers=[dict(customerid=1, username="sam", balance=None, loyalty=7),
+                                   dict(customerid=2, username="sam", balance=500, loyalty=None),
+                                   dict(customerid=3, username="kim", balance=1, loyalty=1)])
+    out = customers.customer_profiles(db, ["sam", "sam", "nobody"], by="username")
+    assert sorted((r["customerid"], r["balance"], r["loyalty"]) for r in out.collect()) == [
+        (1, 0, 7), (2, 500, 0)]
+
+
+def test_documents_written_as_nested_json(spark, small, tmp_path):
+    from reelmart.operators import documents
+    from reelmart.sources.sinks import write_documents
+    db = load_tables(spark, small)
+    docs = documents.export_documents(db, jobs.busiest_country(db), 50)
+    write_documents(docs, str(tmp_path / "docs"), fmt="json")
+    back = spark.read.schema(docs.schema).json(str(tmp_path / "docs"))
+    assert back.count() == docs.count()
+    assert dict(back.dtypes)["related_movies"] == "array<struct<title:string,year:smallint>>"
+    write_documents(docs.limit(3), str(tmp_path / "docs"), fmt="json")
+    assert spark.read.schema(docs.schema).json(str(tmp_path / "docs")).count() == 3
+
+
+def test_json_tables_load(spark, small, tmp_path):
+    from reelmart.sources.tables import read_table
+    db = load_tables(spark, small)
+    db.imdb_movies.write.json(str(tmp_path / "imdb_movies.json"))
+    back = read_table(spark, str(tmp_path), "imdb_movies", "json")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, db.imdb_movies.collect()))
