@@ -36,39 +36,4 @@ def track_stock(key, batches, state):
     yield pd.DataFrame(rows, columns=["prod_id", "event_id", "ts", "stock"])
 
 
-def fold_commands(key, batches, state):
-    """Per cart line: apply add/set commands in event order with the stock cap."""
-    if state.exists:
-        quantity, present = state.get
-    else:
-        quantity, present = None, None
-    refused = 0
-    last_event = None
-    for pdf in batches:
-        for rec in pdf.sort_values("event_id").itertuples(index=False):
-            if present is None:
-                present = not pd.isna(rec.initial_quantity)
-                quantity = None if not present else int(rec.initial_quantity)
-            stock = None if pd.isna(rec.stock) else int(rec.stock)
-            q = None if pd.isna(rec.quantity) else int(rec.quantity)
-            last_event = int(rec.event_id)
-            if rec.op == "add":
-                new = 1 if not present else quantity + 1
-                if stock is not None and new > stock:
-                    refused += 1
-                else:
-                    quantity, present = new, True
-            elif q is None or q <= 0:
-                quantity, present = None, False
-            elif present:
-                if stock is not None and q > stock:
-                    refused += 1
-                else:
-                    quantity = q
-    state.update((quantity, bool(present)))
-    yield pd.DataFrame([(int(key[0]), int(key[1]), last_event,
-                         None if not present else quantity, refused)],
-                       columns=["orderid", "prod_id", "event_id", "quantity", "refused_events"])
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelmart.functions.expressions import MONEY_TYPE, with_tax
+from reelmart.operators.carts import fold_cart_commands
 from reelmart.operators.events import LINE_CHANGE_KINDS
 from reelmart.operators.ledger import line_delta
 from reelmart.operators.quality import validate_signup_rows
 from reelmart.sources.schemas import schema_of
-from reelmart.streaming.state import fold_commands, track_stock
+from reelmart.streaming.state import track_stock
 
 #: How late an event may arrive and still be de-duplicated against its copies.
 DEFAULT_DELAY = "4 days"
@@ -199,8 +200,17 @@ def stream_stock_alerts(spark: SparkSession, events_path: str, inventory: DataFr
 
 # ---------------------------------------------------------------- stored cart lines
 
-LINE_SCHEMA = "orderid bigint, prod_id bigint, event_id bigint, quantity int, refused_events bigint"
-LINE_STATE_SCHEMA = "quantity long, present boolean"
+LINE_CHANGE_SCHEMA = "orderid bigint, prod_id bigint, quantity int, refused bigint"
+
+
+def _latest_lines(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
+    """The latest written version of every touched cart line (``quantity`` NULL = removed)."""
+    changes = _read_batches(spark, folder, LINE_CHANGE_SCHEMA + ", batch bigint")
+    if before_batch is not None:
+        changes = changes.filter(F.col("batch") < before_batch)
+    latest = changes.groupBy("orderid", "prod_id").agg(F.max("batch").alias("_latest"))
+    return (changes.join(latest, ["orderid", "prod_id"]).filter(F.col("batch") == F.col("_latest"))
+            .select("orderid", "prod_id", "quantity"))
 
 
 def stream_cart_lines(spark: SparkSession, events_path: str, orders: DataFrame, lines: DataFrame,
@@ -209,28 +219,46 @@ def stream_cart_lines(spark: SparkSession, events_path: str, orders: DataFrame,
     """Maintain stored cart lines from the add/set command stream, refusing quantities above stock.
 
     Commands for carts that are not open orders or for products without a
-    price are ignored.  The state is one row per cart line.  Each batch
-    writes the lines it touched; the current lines are the latest version
-    of each (a line whose quantity is NULL was removed).  Returns
-    ``orderid, prod_id, quantity`` of the current touched lines.
+    price are ignored.  Each micro-batch is folded with the same vectorised
+    operator as the batch job (``carts.fold_cart_commands``), starting from
+    the current version of the lines it touches: the stored lines overlaid
+    with the latest version written by earlier batches.  A batch writes the
+    new version of each line it touched (NULL quantity for a removed line)
+    under its own batch folder.  Within a batch commands apply in event-id
+    order, across batches in arrival order.  Returns ``orderid, prod_id,
+    quantity`` of the touched lines that are present.
     """
     events = distinct_events(read_event_stream(spark, events_path), ("cart_add", "cart_set"), delay)
+    folder = f"{out}/lines"
     open_ids = orders.filter(F.col("status").isNull()).select("orderid")
-    initial = lines.groupBy("orderid", "prod_id").agg(F.sum("quantity").alias("initial_quantity"))
-    cmds = (events.select(F.col("cart_id").alias("orderid"), "prod_id", "event_id",
-                          F.regexp_replace("kind", "^cart_", "").alias("op"), "quantity")
-            .join(open_ids, "orderid", "left_semi")
-            .join(products.filter(F.col("price").isNotNull()).select("prod_id"), "prod_id", "left_semi")
-            .join(inventory.select("prod_id", "stock"), "prod_id", "left")
-            .join(initial, ["orderid", "prod_id"], "left"))
-    folded = cmds.groupBy("orderid", "prod_id").applyInPandasWithState(
-        fold_commands, LINE_SCHEMA, LINE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_batches(folded, _batch_writer(f"{out}/lines"), checkpoint, output_mode="update")
-    versions = _read_batches(spark, f"{out}/lines", LINE_SCHEMA + ", batch int")
-    latest = (versions.groupBy("orderid", "prod_id")
-              .agg(F.max(F.struct("batch", "event_id", "quantity")).alias("_v"))
-              .select("orderid", "prod_id", F.col("_v.quantity").alias("quantity"))
-              .filter(F.col("quantity").isNotNull()))
-    return latest
-
-
+    priced = products.filter(F.col("price").isNotNull()).select("prod_id")
+    stored = lines.groupBy("orderid", "prod_id").agg(F.sum("quantity").cast("int").alias("quantity"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        cmds = (batch.select(F.col("cart_id").alias("orderid"), "prod_id", "event_id",
+                             F.regexp_replace("kind", "^cart_", "").alias("op"), "quantity")
+                .join(open_ids, "orderid", "left_semi").join(priced, "prod_id", "left_semi")
+                .join(inventory.select("prod_id", "stock"), "prod_id", "left"))
+        cmds = cmds.persist()
+        if cmds.isEmpty():
+            cmds.unpersist()
+            return
+        touched = cmds.select("orderid", "prod_id").distinct()
+        earlier = _latest_lines(spark, folder, before_batch=batch_id)
+        current = (stored.join(touched, ["orderid", "prod_id"], "left_semi")
+                   .join(earlier.select("orderid", "prod_id"), ["orderid", "prod_id"], "left_anti")
+                   .unionByName(earlier.join(touched, ["orderid", "prod_id"], "left_semi"))
+                   .filter(F.col("quantity").isNotNull()))
+        folded = fold_cart_commands(cmds, current)
+        last = (folded.groupBy("orderid", "prod_id")
+                .agg(F.max(F.struct("event_id", "present_after", "quantity_after")).alias("_s"),
+                     F.count_if("refused").alias("refused"))
+                .select("orderid", "prod_id",
+                        F.when(F.col("_s.present_after"), F.col("_s.quantity_after"))
+                        .cast("int").alias("quantity"),
+                        F.col("refused").cast("bigint")))
+        last.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        cmds.unpersist()
+
+    run_batches(events, handle, checkpoint)
+    return _latest_lines(spark, folder).filter(F.col("quantity").isNotNull())
