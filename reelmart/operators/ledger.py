@@ -116,8 +116,9 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
 
     The earliest pending order is always decided, so rounds end.  Stock is
     reduced by the accepted orders and the rest goes to the next round.
-    Each round's decisions and the shrunken pending lines (with the stock
-    left for their products) are written as tables, which cuts the lineage.
+    Each round writes one table - every pending line with its order's
+    decision (or none yet) and the stock left for its product - which cuts
+    the lineage; the next round reads the undecided lines from it.
     Rounds whose pending lines number at most ``small_rounds_rows`` use
     plain per-product windows (no product can then overload a task);
     larger rounds use the chunked parallel scan.  Orders left after
@@ -151,25 +152,25 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
                                  F.when(F.col("_acc"), F.col("q")).otherwise(F.lit(0)), "_before",
                                  chunks=chunks, chunk_by=by_seq)
         per_order = consumed.groupBy("orderid").agg(
-            F.bool_and("_acc").alias("_acc"),
+            F.bool_and("_acc").alias("_a"),
             F.bool_or(F.col("q") > F.col("stock") - F.col("_before")).alias("_short"))
-        decided = materialize(
-            per_order.filter(F.col("_acc") | F.col("_short")).select(
-                "orderid", F.when(F.col("_acc"), "accepted").otherwise("rejected").alias("_d")),
-            "settlement_round")
-        decided_parts.append(decided)
-        used = (pending.join(decided.filter(F.col("_d") == "accepted"), "orderid", "left_semi")
+        verdict = per_order.select(
+            "orderid", F.when(F.col("_a"), "accepted").when(F.col("_short"), "rejected").alias("_d"))
+        annotated = pending.join(verdict, "orderid")
+        used = (annotated.filter(F.col("_d") == "accepted")
                 .groupBy("prod_id").agg(F.sum("q").alias("_used")))
-        pending = materialize(
-            pending.join(decided, "orderid", "left_anti").join(used, "prod_id", "left")
+        round_table = materialize(
+            annotated.join(used, "prod_id", "left")
             .withColumn("stock", F.col("stock") - F.coalesce("_used", F.lit(0))).drop("_used"),
-            "settlement_pending")
-    spark = orders.sparkSession
-    decided_all = spark.createDataFrame([], "orderid bigint, _d string")
+            "settlement_round")
+        decided_parts.append(round_table.filter(F.col("_d").isNotNull())
+                             .select("orderid", "_d").distinct())
+        pending = round_table.filter(F.col("_d").isNull()).drop("_d")
+    decided = orders.sparkSession.createDataFrame([], "orderid bigint, _d string")
     for part in decided_parts:
-        decided_all = decided_all.unionByName(part)
+        decided = decided.unionByName(part)
     deferred = pending.select("orderid").distinct().withColumn("_d", F.lit("deferred"))
-    decided = decided_all.unionByName(deferred)
+    decided = decided.unionByName(deferred)
     decisions = (orders.join(decided, "orderid", "left")
                  .select("orderid", "customerid", "seq",
                          F.coalesce("_d", F.lit("accepted")).alias("decision")))
