@@ -85,10 +85,12 @@ def short_carts(db: Tables) -> DataFrame:
 
 def cart_summary(db: Tables) -> DataFrame:
     """Per open cart: line count, unit count, line total and whether it has lines."""
-    per_order = db.orderdetail.groupBy("orderid").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-        F.sum(F.coalesce("price", dec("0.00"))).alias("amount"))
-    return (open_orders(db).select("orderid", "customerid").join(per_order, "orderid", "left")
+    carts = open_orders(db).select("orderid", "customerid")
+    per_order = (db.orderdetail.join(carts.select("orderid"), "orderid", "left_semi")
+                 .groupBy("orderid").agg(
+                     F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                     F.sum(F.coalesce("price", dec("0.00"))).alias("amount")))
+    return (carts.join(per_order, "orderid", "left")
             .select("orderid", "customerid",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),

@@ -38,14 +38,16 @@ def authorize_checkouts(db: Tables) -> DataFrame:
     ``use_points`` draws on loyalty, anything else on the balance.
     Returns ``event_id, customerid, orderid, verdict, debit, remaining``.
     """
-    lines = db.orderdetail.groupBy("orderid").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.coalesce("price", dec("0.00"))).alias("_net"))
-    carts = (first_carts(db).join(db.shop_orders.select("orderid", "tax"), "orderid")
+    requests = checkouts(db.shop_events)
+    carts = first_carts(db).join(requests.select("customerid").distinct(), "customerid", "left_semi")
+    lines = (db.orderdetail.join(carts.select("orderid"), "orderid", "left_semi")
+             .groupBy("orderid").agg(F.count(F.lit(1)).alias("_lines"),
+                                     F.sum(F.coalesce("price", dec("0.00"))).alias("_net")))
+    carts = (carts.join(db.shop_orders.select("orderid", "tax"), "orderid")
              .join(lines, "orderid", "left")
              .withColumn("_cost", (with_tax(F.col("_net"), F.col("tax")) * 100).cast("bigint")))
     wallets = db.customers.select("customerid", "balance", "loyalty")
-    req = (checkouts(db.shop_events).join(carts, "customerid", "left")
+    req = (requests.join(carts, "customerid", "left")
            .join(wallets, "customerid", "left"))
     wallet = F.when(F.col("method") == "use_points", F.coalesce("loyalty", F.lit(0))) \
         .otherwise(F.coalesce("balance", F.lit(0))).cast("bigint")
@@ -231,7 +233,10 @@ def charge_and_reward(db: Tables, decisions: DataFrame, as_written: bool = False
     that charged the cents wallet once in cents and once in dollars.
     """
     accepted = decisions.filter(F.col("decision") == "accepted").select("orderid", "customerid", "seq")
-    totals = backfill_order_totals(db).select("orderid", "totalamount")
+    ids = accepted.select("orderid")
+    totals = backfill_order_totals(db.replace(
+        shop_orders=db.shop_orders.join(ids, "orderid", "left_semi"),
+        orderdetail=db.orderdetail.join(ids, "orderid", "left_semi"))).select("orderid", "totalamount")
     methods = checkouts(db.shop_events).select(
         "customerid", F.col("event_id").alias("_ck"), "method")
     chosen = (accepted.join(methods, "customerid", "left")

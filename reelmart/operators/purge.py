@@ -30,10 +30,11 @@ def purge_impact(db: Tables, cities: Sequence[str]) -> DataFrame:
     wanted = _wanted_cities(spark, cities)
     cust = db.customers.filter(F.col("city").isin(list(dict.fromkeys(cities)))) \
         .select("customerid", "city")
-    lines_per_order = db.orderdetail.groupBy("orderid").agg(F.count(F.lit(1)).alias("_lines"))
-    per_customer = (db.shop_orders.select("orderid", "customerid")
-                    .join(cust.select("customerid"), "customerid", "left_semi")
-                    .join(lines_per_order, "orderid", "left")
+    owned = (db.shop_orders.select("orderid", "customerid")
+             .join(cust.select("customerid"), "customerid", "left_semi"))
+    lines_per_order = (db.orderdetail.join(owned.select("orderid"), "orderid", "left_semi")
+                       .groupBy("orderid").agg(F.count(F.lit(1)).alias("_lines")))
+    per_customer = (owned.join(lines_per_order, "orderid", "left")
                     .groupBy("customerid").agg(F.count(F.lit(1)).alias("_orders"),
                                                F.sum(F.coalesce("_lines", F.lit(0))).alias("_lines")))
     per_city = (cust.join(per_customer, "customerid", "left").groupBy("city")

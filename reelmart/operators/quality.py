@@ -145,7 +145,9 @@ def validate_signup_rows(requests: DataFrame, customers: DataFrame) -> DataFrame
     by ``event_id``, has the same username).  ``requests`` has
     ``event_id, username, email, address1, creditcard``.
     """
-    taken = customers.select(F.col("username").alias("_taken")).distinct()
+    asked = requests.select(F.col("username").alias("_taken")).distinct()
+    taken = (customers.select(F.col("username").alias("_taken"))
+             .join(asked, "_taken", "left_semi").distinct())
     tagged = requests.join(taken, requests["username"] == taken["_taken"], "left")
     reason = (F.when(_fails("username", USERNAME_PATTERN), "username")
               .when(F.col("_taken").isNotNull(), "taken")
