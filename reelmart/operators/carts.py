@@ -291,9 +291,9 @@ def apply_cart_commands(db: Tables) -> dict[str, DataFrame]:
             .join(db.products.filter(F.col("price").isNotNull())
                   .select("prod_id", F.col("price").alias("list_price")), "prod_id")
             .join(db.inventory.select("prod_id", "stock"), "prod_id", "left"))
-    initial = merge_duplicate_lines(db.orderdetail.join(
-        open_orders(db).select("orderid"), "orderid", "left_semi"))
     cmds = materialize(cmds.drop("list_price"), "cart_commands")
+    touched = cmds.select("orderid", "prod_id").distinct()
+    initial = merge_duplicate_lines(db.orderdetail.join(touched, ["orderid", "prod_id"], "left_semi"))
     folded = materialize(fold_cart_commands(cmds, initial), "cart_fold")
     k = ["orderid", "prod_id"]
     last = (folded.groupBy(*k).agg(F.max(F.struct(
