@@ -14,6 +14,9 @@ distinct genre set) instead of comparing films pairwise:
   not a real candidate;
 * candidates are ranked per source signature and only then joined back to
   the films, so each film receives at most ``k + 1`` rows.
+
+The films with their signatures feed four branches, so they are written
+once per relation instead of being aggregated four times.
 """
 
 from __future__ import annotations
@@ -97,7 +100,7 @@ def most_related(films: DataFrame, sets: DataFrame, k: int = DEFAULT_RELATED) ->
     ties by smaller id.  Returns ``movieid, rank int, related_movieid,
     related_year``.
     """
-    signed = _signed_films(films, sets)
+    signed = materialize(_signed_films(films, sets), "film_signatures")
     best = _best_per_signature(signed, k + 1)
     subsets = _signature_subsets(signed)
     sources = signed.select(F.col("sig").alias("sig_s")).distinct()
@@ -122,7 +125,7 @@ def related(films: DataFrame, sets: DataFrame, k: int = DEFAULT_RELATED) -> Data
     descending (NULL last) and id.  Returns ``movieid, rank int,
     related_movieid, shared int, related_year``.
     """
-    signed = _signed_films(films, sets)
+    signed = materialize(_signed_films(films, sets), "film_signatures")
     best = _best_per_signature(signed, k + 1)
     subsets = _signature_subsets(signed)
     sources = (signed.filter(F.col("n") >= 2).select("sig", "genres", "n").distinct()
