@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import WIDE_MONEY_TYPE, first_year, month_bounds, month_text
+from reelmart.session import materialize
 from reelmart.sources.tables import Tables
 
 DEFAULT_STATUSES = (None, "Shipped", "Paid", "Processed")
@@ -71,11 +72,12 @@ def top_actors(db: Tables, genre: str, min_films: int = 5) -> DataFrame:
     ``num`` counts the actor's distinct films of the genre; ``debut`` is
     the smallest first year among them (NULL years ignored).  One row per
     actor x debut film x director; a debut film without a director gives no
-    row.
+    row.  The actor-film rows of the genre feed both the per-actor counts
+    and the join back, so they are written once.
 
     Returns ``actorid, actor, num int, debut smallint, movieid, film, directorid, director``.
     """
-    af = _actor_genre_films(db, genre)
+    af = materialize(_actor_genre_films(db, genre), "actor_genre_films")
     stats = (af.groupBy("actorid")
              .agg(F.count(F.lit(1)).alias("num"), F.min("start_year").alias("debut"))
              .filter(F.col("num") >= int(min_films)))
@@ -180,15 +182,18 @@ def column_stats(df: DataFrame, columns: Sequence[str], top: int = 10,
     one aggregation.  The top-``top`` filter on ``row_number`` lets Spark
     cut each column to ``top`` rows per task before the shuffle.
 
-    With ``approximate`` the distinct count is a HyperLogLog estimate
-    (relative error ``rsd``) taken straight from the rows.
+    The value counts feed both the ranking and the per-column figures, so
+    they are written once.  With ``approximate`` the distinct count is a
+    HyperLogLog estimate (relative error ``rsd``) taken straight from the
+    rows.
 
     Returns ``column, rank int, value string, count bigint, nulls double, distinct bigint``.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("cv")).select("cv.column", "cv.value")
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+    per_value = materialize(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")),
+                            "column_values")
     if approximate:
         per_column = long.groupBy("column").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_rows"),
