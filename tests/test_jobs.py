@@ -220,3 +220,36 @@ def test_json_tables_load(spark, small, tmp_path):
     db.imdb_movies.write.json(str(tmp_path / "imdb_movies.json"))
     back = read_table(spark, str(tmp_path), "imdb_movies", "json")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, db.imdb_movies.collect()))
+
+
+def test_settlement_conserves_stock_plus_sales(spark, small):
+    from reelmart.operators import ledger
+    db = load_tables(spark, small)
+    result = ledger.settle(db)
+    after = {r["prod_id"]: r for r in ledger.apply_inventory_sales(db, result.accepted_lines).collect()}
+    for r in db.inventory.collect():
+        a = after[r["prod_id"]]
+        if r["stock"] is not None:
+            assert a["stock"] >= 0
+            assert a["stock"] + a["sales"] == r["stock"] + r["sales"]
+
+
+def test_backfill_is_idempotent(spark, small):
+    from reelmart.operators import migrate
+    db = load_tables(spark, small)
+    once = migrate.backfill_order_totals(db)
+    twice = migrate.backfill_order_totals(db.replace(shop_orders=once))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_promos_do_not_compound(spark, small):
+    from reelmart.operators import ledger
+    db = load_tables(spark, small)
+    first = ledger.repriced_lines(db)
+    lines = (db.orderdetail.join(first.select("orderid", "prod_id").distinct(), ["orderid", "prod_id"],
+                                 "left_anti")
+             .unionByName(first.select("orderid", "prod_id", "price", "quantity")))
+    second = ledger.repriced_lines(db.replace(orderdetail=lines))
+    cols = ("orderid", "prod_id", "price", "netamount", "totalamount")
+    assert sorted(tuple(r[c] for c in cols) for r in first.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in second.collect())
