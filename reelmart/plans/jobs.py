@@ -250,7 +250,8 @@ def docs_by_genre_years_job(spark, tables_dir):
 
 
 def docs_by_title_pattern_job(spark, tables_dir):
-    """Documents of the busiest country's newest films: busiest genre, its most common year, titles ending ', The'."""
+    """Documents of the busiest country's newest films with the busiest genre, that set's most
+    common year and a title ending in ', The'."""
     db = _db(spark, tables_dir)
     country, genre = busiest_country(db), busiest_genre(db)
     films = documents.latest_by_country(db, country, 400).join(

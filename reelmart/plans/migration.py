@@ -36,7 +36,8 @@ from reelmart.operators.quality import check_keys
 from reelmart.sources.sinks import write_table
 from reelmart.sources.tables import Tables
 
-#: The attributes that become dimensions: (raw table, value column, id, new dimension, bridge, carried columns).
+#: Attributes that become dimensions:
+#: (raw table, value column, id, new dimension, bridge, carried columns).
 NORMALISED = (
     ("imdb_moviegenres", "genre", "genreid", "imdb_genres", "imdb_genremovies", ()),
     ("imdb_moviecountries", "country", "countryid", "imdb_countries", "imdb_countrymovies", ()),

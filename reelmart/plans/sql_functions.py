@@ -51,7 +51,8 @@ RETURN
 WITH films AS (
     SELECT m.movieid, m.movietitle AS film,
            try_cast(split_part(m.year, '-', 1) AS SMALLINT) AS start_year
-    FROM imdb_movies m LEFT SEMI JOIN imdb_moviegenres g ON g.movieid = m.movieid AND g.genre = top_actors.genre),
+    FROM imdb_movies m
+    LEFT SEMI JOIN imdb_moviegenres g ON g.movieid = m.movieid AND g.genre = top_actors.genre),
 af AS (
     SELECT a.actorid, p.name AS actor, f.movieid, f.film, f.start_year
     FROM (SELECT DISTINCT personid AS actorid, movieid FROM imdb_credits WHERE role = 'actor') a
