@@ -55,10 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    root = tempfile.mkdtemp(prefix="reelmart-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def _strip_scheme(path: str) -> str:
