@@ -649,7 +649,8 @@ def stream_cart_lines_job(spark, tables_dir):
 
 
 def stream_ledger_job(spark, tables_dir):
-    """Sign-ups, checkouts, status changes and promos applied from the event stream per micro-batch; one summary row per batch."""
+    """Sign-ups, checkouts, status changes and promos applied from the event stream per
+    micro-batch; one summary row per batch."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_ledger")
     return ledger_stream.stream_ledger(spark, f"{tables_dir}/shop_events.parquet", db, out, ck, SEED)
