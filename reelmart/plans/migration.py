@@ -57,7 +57,7 @@ def normalize_to(spark: SparkSession, raw: DataFrame, value: str, id_name: str,
 
 
 def migrate(db: Tables, out: str, as_of_year: int, seed: int = 0,
-            max_balance: int = 100, parallel_writes: int = 4) -> dict[str, str]:
+            max_balance: int = 100, parallel_writes: int = 8) -> dict[str, str]:
     """Run the clean-up and write every new table under ``out``; returns table name -> path.
 
     Steps that do not depend on each other are submitted as concurrent Spark
