@@ -253,3 +253,17 @@ def test_promos_do_not_compound(spark, small):
     cols = ("orderid", "prod_id", "price", "netamount", "totalamount")
     assert sorted(tuple(r[c] for c in cols) for r in first.collect()) == sorted(
         tuple(r[c] for c in cols) for r in second.collect())
+
+
+def test_migration_writes_every_table(spark, small):
+    summary = {r["table"]: r["rows"] for r in jobs.migrate_schema_job(spark, small).collect()}
+    db = load_tables(spark, small)
+    expected = {"orderdetail_merged", "key_violations", "customers", "imdb_movies", "alerts",
+                "imdb_genres", "imdb_genremovies", "imdb_countries", "imdb_countrymovies",
+                "imdb_languages", "imdb_languagemovies", "orderdetail", "orders"}
+    assert set(summary) == expected
+    assert summary["orders"] == db.shop_orders.count()
+    assert summary["customers"] == db.customers.count()
+    assert summary["orderdetail"] == summary["orderdetail_merged"]
+    assert summary["imdb_genres"] == db.imdb_moviegenres.select("genre").distinct().count()
+    assert summary["alerts"] == 0
