@@ -19,11 +19,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
     if lower_bound is None or upper_bound is None:
-        bounds = spark.read.jdbc(
+        row = spark.read.jdbc(
             url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                 f"FROM {table}) bounds", properties=props).first()
-        lower_bound = int(bounds["LO"] if "LO" in bounds.asDict() else bounds["lo"] or 0)
-        upper_bound = int(bounds["HI"] if "HI" in bounds.asDict() else bounds["hi"] or 0)
+                 f"FROM {table}) bounds", properties=props).first().asDict()
+        found = {name.lower(): value for name, value in row.items()}
+        lower_bound = int(found["lo"] or 0) if lower_bound is None else lower_bound
+        upper_bound = int(found["hi"] or 0) if upper_bound is None else upper_bound
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                            upperBound=max(upper_bound, lower_bound + 1),
                            numPartitions=num_partitions, properties=props)
