@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import near_duplicates, packing, secret_scan, url_filter
+from reelmart.llm import (
+    contamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    similar_vectors,
+    toxicity,
+    url_filter,
+)
 
 #: The publisher's own URL rules: host, path, what to do.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -19,6 +29,21 @@ def _counts(spans: str, kinds: tuple[str, ...]) -> dict:
     return {f"n_{kind}": F.expr(f"cast(size(filter({spans}, s -> s.kind = '{kind}')) AS long)") for kind in kinds}
 
 
+def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is accepted."""
+    return quality.judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def find_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and the positions of all."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = found.select("doc_id", "spans", F.filter("spans", lambda s: s["by"] == "pattern").alias("base"))
+    return found.withColumns(_counts("base", personal_data.KINDS)).select(
+        "doc_id", *(f"n_{kind}" for kind in personal_data.KINDS),
+        F.sha2(secret_scan.written(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"))
+
+
 def find_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts per kind and the positions of all."""
     base = ("assign", "access", "hex")
@@ -43,3 +68,24 @@ def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out for measuring."""
+    def held_out(doc_id: str):
+        return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+    docs = _table(spark, tables_dir, "documents")
+    lexicon = toxicity.learn(docs, _table(spark, tables_dir, "labels").where(~held_out("doc_id")))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def link_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.95, in components."""
+    return similar_vectors.link_vectors(_table(spark, tables_dir, "embeddings"), 0.95)
+
+
+def find_benchmark_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return contamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
