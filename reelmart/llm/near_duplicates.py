@@ -93,9 +93,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links) and ``kept`` (the document is that one).
 
     Documents with equal sets count as one and are never paired with each other.
-    Every table key's members are compared with its first member; only members
-    that are then still in different components are compared among each other,
-    so a large group of near copies costs as many comparisons as it has members.
+    Every table key's members are compared with one of them, another for each
+    key; only members that are then still in different components are compared
+    among each other, so the comparisons within a large group of near copies
+    grow with its size and not with the square of it.
 
     A text that is null or has no words is linked with nothing.  A row without
     an id is kept and has no component.  Repeated rows give repeated results.
@@ -111,7 +112,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tables = F.array(*(F.xxhash64(F.lit(i * sides + j), F.col("keys")[i], F.col("keys")[sides + j])
                        for i in range(sides) for j in range(sides)))
     entries = classes.select(F.explode(tables).alias("key"), "doc", F.col("n_shingles").alias("n"))
-    shared = entries.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("members")).where("members > 1")
+    shared = entries.groupBy("key").agg(F.min_by("doc", F.xxhash64("key", "doc")).alias("first"), F.count("*").alias("members")).where("members > 1")
     members = materialize(entries.join(shared.drop("members"), "key"), "near_duplicates")
 
     texts = docs.withColumnRenamed("doc_id", "doc").join(members.select("doc").distinct(), "doc", "left_semi")

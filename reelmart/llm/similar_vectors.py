@@ -111,7 +111,10 @@ def _compare(threshold: float, kind: str):
         trees = [_Node(points, np.arange(len(points))) for _, _, points in sides]
         (ids, copies, points), (ids2, copies2, points2) = sides[0], sides[-1]
         out = []
+        rough = [p.astype(np.float32) for p in (points, points2)]
         for rows, columns in _pairs(trees[0], trees[-1], reach):
+            if (rough[0][rows] @ rough[1][columns].T).max() < threshold - 1e-4:
+                continue
             linked = points[rows] @ points2[columns].T >= threshold
             mirrored = len(sides) == 1 and rows[0] == columns[0] and len(rows) == len(columns)
             if mirrored:
@@ -151,11 +154,10 @@ def _links(distinct: DataFrame, threshold: float, kind: str) -> DataFrame:
     """``vec, links, low``: how many vectors each is linked with, by what it was compared with."""
     spark = distinct.sparkSession
     sample = distinct.select("vec", "vector").orderBy(F.xxhash64("vec")).limit(SAMPLE).toPandas()
-    points, radius, owner = _unit(np.stack(sample["vector"].to_list())), 1.0, None
-    while (finer := _cover(points, radius, CELLS)) is not None and radius > 0.05:
+    points, radius, owner = _unit(np.stack(sample["vector"].to_list())), 2.0, np.zeros(len(sample), int)
+    most = min(CELLS, 1 + 4 * distinct.count() // BLOCK)
+    while radius > 0.05 and (finer := _cover(points, radius / 2, most)) is not None:
         owner, radius = finer, radius / 2
-    if owner is None:
-        owner = np.arange(len(points)) % CELLS
     centres = np.stack([points[np.flatnonzero(owner == k)[0]] for k in np.unique(owner)])
     dealt = materialize(distinct.mapInPandas(_assign(centres, kind), "vec long, copies long, cell long, far double, vector binary"), "vectors")
     cells = dealt.groupBy("cell").agg(F.max("far").alias("far"), F.ceil(F.count("*") / BLOCK).alias("blocks")).toPandas()  # CELLS rows at most
