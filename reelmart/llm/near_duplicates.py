@@ -70,6 +70,12 @@ def _full_sets(size: int):
     return run
 
 
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc, shingles_ in zip(batch["doc"], batch["shingles"], strict=True):
+            yield pd.DataFrame({"shingle": np.frombuffer(shingles_, np.int64), "doc": doc})
+
+
 def _linked(percent: int):
     @F.pandas_udf("boolean")
     def check(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -94,9 +100,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Documents with equal sets count as one and are never paired with each other.
     Every table key's members are compared with one of them, another for each
-    key; only members that are then still in different components are compared
-    among each other, so the comparisons within a large group of near copies
-    grow with its size and not with the square of it.
+    key; only members that are then still in different components, and have
+    enough shingles in common with any other, are compared among each other, so
+    the comparisons within a large group of near copies grow with its size and
+    not with the square of it.
 
     A text that is null or has no words is linked with nothing.  A row without
     an id is kept and has no component.  Repeated rows give repeated results.
@@ -131,11 +138,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "key", "doc", "n", F.coalesce("component", "doc").alias("c"))
     split = named.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi").select("key")
     open_keys = materialize(named.join(split, "key"), "near_duplicates")
-    other = open_keys.select("key", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    rest = (open_keys.withColumnRenamed("doc", "a").join(other, "key")
-            .where(F.expr(f"c < d AND 100 * least(n, m) >= {percent} * greatest(n, m)"))
-            .select("a", "b").distinct().join(star.select(F.col("b").alias("a"), F.col("a").alias("b")).union(star),
-                                              ["a", "b"], "left_anti"))
+    # Shingles that no other open document has cannot be common to a pair.
+    own = (sets.join(open_keys.select("doc").distinct(), "doc", "left_semi").mapInPandas(_listed, "shingle long, doc long")
+           .groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("docs")).where("docs = 1")
+           .groupBy("doc").agg(F.count("*").alias("own")))
+    open_keys = materialize(open_keys.join(own, "doc", "left").select(
+        "key", "doc", "n", "c", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "near_duplicates")
+    other = open_keys.select("key", *(F.col(x).alias(f"{x}2") for x in ("doc", "n", "c", "common")))
+    most = "least(common, common2)"
+    rest = (open_keys.join(other, (open_keys["key"] == other["key"]) & F.expr(
+                f"c < c2 AND 100 * {most} >= {percent} * (n + n2 - {most})"))
+            .select(F.col("doc").alias("a"), F.col("doc2").alias("b")).distinct())
     found = connected_components(links.union(confirmed(rest)))
 
     grouped = classes.join(found, classes["doc"] == found["node"], "left").select(
