@@ -191,12 +191,7 @@ def order_history(db: Tables, customer_ids=None) -> DataFrame:
                         empty).alias("lines")))
 
 
-#: Command counts up to which the fold runs plain per-line windows.
-SMALL_FOLD_ROWS = 1_000_000
-
-
-def fold_cart_commands(commands: DataFrame, initial: DataFrame,
-                       small_rows: int = SMALL_FOLD_ROWS) -> DataFrame:
+def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
     """Apply ordered add/set commands to cart lines with a stock cap.
 
     ``commands``: ``event_id, orderid, prod_id, op, quantity, stock`` (stock
@@ -216,16 +211,12 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame,
 
     All three are parallel scans split into ``event_id`` ranges, so a cart
     line with a very long command history is spread over several tasks.
-    When there are at most ``small_rows`` commands (counted first), plain
-    per-line windows do the same work with fewer shuffles.
     """
     k = ["orderid", "prod_id"]
     df = (commands.join(initial.select(*k, F.col("quantity").alias("q0")), k, "left")
           .withColumn("present0", F.col("q0").isNotNull()))
-    bounds = commands.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi"),
-                          F.count(F.lit(1)).alias("n")).first()
+    bounds = commands.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
     by_event = (F.col("event_id"), True, bounds["lo"] or 0, bounds["hi"] or 0)
-    chunks = 1 if bounds["n"] <= small_rows else None
     order = [F.col("event_id")]
     is_add = F.col("op") == "add"
     is_del = (F.col("op") == "set") & (F.col("quantity").isNull() | (F.col("quantity") <= 0))
@@ -236,7 +227,7 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame,
     df = running_aggregates(df, k, order, {
         "_del_upto": (del_id, "max", True), "_del_before": (del_id, "max", False),
         "_add_upto": (add_id, "max", True), "_add_before": (add_id, "max", False)},
-        chunks=chunks, chunk_by=by_event)
+        chunk_by=by_event)
 
     def presence(last_del, last_add):
         return (F.when(F.col(last_del).isNull() & F.col(last_add).isNull(), F.col("present0"))
@@ -247,15 +238,14 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame,
           .drop("_del_upto", "_del_before", "_add_upto", "_add_before"))
     grows = is_add & F.col("present_before")
     df = running_aggregates(df, k, order, {
-        "_grow_n": (F.when(grows, 1).otherwise(0), "sum", True)}, chunks=chunks, chunk_by=by_event)
+        "_grow_n": (F.when(grows, 1).otherwise(0), "sum", True)}, chunk_by=by_event)
     creates = is_add & ~F.col("present_before") & can_create
     accepted_set = is_set & F.col("present_before") & (
         F.col("stock").isNull() | (F.col("quantity") <= F.col("stock")))
     anchor_value = F.when(creates, F.lit(1)).when(accepted_set, F.col("quantity"))
     anchor = F.when(creates | accepted_set, F.struct(
         F.col("event_id"), anchor_value.alias("v"), F.col("_grow_n").alias("g")))
-    df = running_aggregates(df, k, order, {"_anchor": (anchor, "max", True)}, chunks=chunks,
-                            chunk_by=by_event)
+    df = running_aggregates(df, k, order, {"_anchor": (anchor, "max", True)}, chunk_by=by_event)
     base = F.coalesce(F.col("_anchor.v"), F.col("q0"))
     grown = F.col("_grow_n") - F.coalesce(F.col("_anchor.g"), F.lit(0))
     capped = (F.when(F.col("stock").isNull(), base + grown)
@@ -323,19 +313,20 @@ def merge_guest_carts(db: Tables) -> DataFrame:
     The last log-in event per guest cart names the customer; the target is
     that customer's lowest open order.  A guest line replaces the stored
     quantity when the stock allows (no stock row or NULL stock allows);
-    otherwise the stored line stays.  Returns all lines of the target
+    otherwise the stored line stays.  Of several guest carts of a customer, the
+    latest whose quantity fits counts.  Returns all lines of the target
     carts: ``orderid, prod_id, quantity, price``.
     """
     merges = _last_by_event(guest_merges(db.shop_events), ["cart_id"], "customerid")
     targets = merges.join(first_carts(db), "customerid").select(
         "cart_id", "orderid", F.col("event_id").alias("merge_id"))
-    guest = apply_guest_commands(db).join(targets, "cart_id")
+    stock = db.inventory.select("prod_id", "stock")
+    guest = (apply_guest_commands(db).join(targets, "cart_id").join(stock, "prod_id", "left")
+             .filter(F.col("stock").isNull() | (F.col("quantity") <= F.col("stock"))))
     guest = (guest.groupBy("orderid", "prod_id")
              .agg(F.max(F.struct("merge_id", "quantity")).alias("_g"))
              .select("orderid", "prod_id", F.col("_g.quantity").alias("guest_quantity")))
-    allowed = (guest.join(db.inventory.select("prod_id", "stock"), "prod_id", "left")
-               .filter(F.col("stock").isNull() | (F.col("guest_quantity") <= F.col("stock")))
-               .join(db.products.select("prod_id", "price"), "prod_id")
+    allowed = (guest.join(db.products.select("prod_id", "price"), "prod_id")
                .select("orderid", "prod_id", F.col("guest_quantity").alias("quantity"),
                        (F.col("guest_quantity") * F.col("price")).cast(MONEY_TYPE).alias("price")))
     stored = merge_duplicate_lines(

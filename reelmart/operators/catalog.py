@@ -124,7 +124,7 @@ def search_movies(db: Tables, title: str, genres: Sequence[str] = ()) -> DataFra
     if patterns:
         bridge = bridge.filter(like_any(F.col("genre"), patterns))
     films = db.imdb_movies.filter(
-        F.col("movietitle").ilike("%" + title + "%"))
+        F.lower("movietitle").contains(title.lower()))
     return films.join(bridge.select("movieid"), "movieid", "left_semi").select("movieid", "movietitle")
 
 

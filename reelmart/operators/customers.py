@@ -15,7 +15,7 @@ from reelmart.sources.tables import Tables
 PROFILE_FIELDS = ("address1", "email", "creditcard", "username", "balance", "loyalty")
 
 #: Opening balances of new accounts: 0 to 100 whole dollars, in cents.
-OPENING_DOLLARS_MAX = 100
+OPENING_CENTS_MAX = 10_000
 
 
 def customer_profiles(db: Tables, keys, by: str = "customerid") -> DataFrame:
@@ -41,7 +41,7 @@ def new_customers(db: Tables, seed: int = 0) -> DataFrame:
     """Rows for the valid sign-ups: ids after the current maximum, in ``event_id`` order.
 
     Returns ``event_id, customerid, username, email, address1, creditcard,
-    balance, loyalty``; the balance is 0 to 100 whole dollars in cents,
+    balance, loyalty``; the balance is 0 to 10,000 cents,
     reproducible from ``seed`` and the event id.
     """
     valid = validate_signups(db).filter(F.col("reason").isNull()).select("event_id")
@@ -56,8 +56,7 @@ def new_customers(db: Tables, seed: int = 0) -> DataFrame:
                            chunk_by=(F.col("event_id"), True))
     return numbered.select(
         "event_id", "customerid", "username", "email", "address1", "creditcard",
-        (seeded_uniform(seed, F.col("event_id"), OPENING_DOLLARS_MAX) * 100).cast("bigint")
-        .alias("balance"),
+        seeded_uniform(seed, F.col("event_id"), OPENING_CENTS_MAX).alias("balance"),
         F.lit(0).cast("int").alias("loyalty"))
 
 

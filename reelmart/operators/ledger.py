@@ -18,16 +18,13 @@ from reelmart.functions.expressions import DEFAULT_TAX, MONEY_TYPE, REWARD_RATE,
 from reelmart.operators.analytics import max_key
 from reelmart.operators.carts import first_carts
 from reelmart.operators.events import checkouts, line_changes, promo_changes, status_changes
-from reelmart.operators.migrate import backfill_order_totals
-from reelmart.operators.sequence import number_rows, running_total
+from reelmart.operators.sequence import number_rows, running_aggregates, running_total
 from reelmart.session import materialize
 from reelmart.sources.schemas import ORDER_COLUMNS
 from reelmart.sources.tables import Tables
 
-DEFAULT_MAX_ROUNDS = 200
-
-#: Pending order lines up to which a settlement round runs plain per-product windows.
-SMALL_ROUND_ROWS = 1_000_000
+#: Settlement runs until every order is decided unless a caller limits the rounds.
+DEFAULT_MAX_ROUNDS = None
 
 
 def authorize_checkouts(db: Tables) -> DataFrame:
@@ -101,8 +98,7 @@ class Settlement:
 
 
 def settle(db: Tables, to_settle: DataFrame | None = None,
-           max_rounds: int = DEFAULT_MAX_ROUNDS,
-           small_rounds_rows: int = SMALL_ROUND_ROWS) -> Settlement:
+           max_rounds: int | None = DEFAULT_MAX_ROUNDS) -> Settlement:
     """Accept or reject orders as a whole on stock, in ``seq`` order, never overselling.
 
     The answer equals taking the orders one by one (an order passes when
@@ -121,10 +117,10 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
     Each round writes one table - every pending line with its order's
     decision (or none yet) and the stock left for its product - which cuts
     the lineage; the next round reads the undecided lines from it.
-    Rounds whose pending lines number at most ``small_rounds_rows`` use
-    plain per-product windows (no product can then overload a task);
-    larger rounds use the chunked parallel scan.  Orders left after
-    ``max_rounds`` are reported with ``decision = 'deferred'``.
+    Lines of products whose stock covers all pending demand can block no
+    order and are left out of the round and all later ones; an order without
+    other lines is accepted.  Orders left after ``max_rounds`` are reported
+    with ``decision = 'deferred'``.
 
     ``decisions`` has ``orderid, customerid, seq, decision`` (``accepted``,
     ``rejected`` or ``deferred``).
@@ -139,20 +135,20 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
     order = [F.col("seq"), F.col("orderid")]
     rounds = 0
     decided_parts = []
-    while rounds < max_rounds:
-        size = pending.count()
-        if size == 0:
+    while True:
+        wanted = pending.groupBy("prod_id").agg(F.sum(F.greatest("q", F.lit(0))).alias("_all"), F.min("stock").alias("_has"))
+        scarce = wanted.filter(F.col("_all") > F.col("_has")).select("prod_id")
+        pending = materialize(pending.join(scarce, "prod_id", "left_semi"), "settlement_pending")
+        if pending.isEmpty() or rounds == max_rounds:
             break
         rounds += 1
-        chunks = 1 if size <= small_rounds_rows else None
-        demand = running_total(pending, ["prod_id"], order, F.col("q"), "cum", chunks=chunks,
-                               chunk_by=by_seq)
+        demand = running_total(pending, ["prod_id"], order, F.col("q"), "cum", chunk_by=by_seq)
         fits = demand.groupBy("orderid").agg(F.bool_and(F.col("cum") <= F.col("stock")).alias("ok"))
         marked = (pending.join(fits, "orderid")
                   .withColumn("_acc", F.col("ok")).drop("ok"))
         consumed = running_total(marked, ["prod_id"], order,
                                  F.when(F.col("_acc"), F.col("q")).otherwise(F.lit(0)), "_before",
-                                 chunks=chunks, chunk_by=by_seq)
+                                 chunk_by=by_seq)
         per_order = consumed.groupBy("orderid").agg(
             F.bool_and("_acc").alias("_a"),
             F.bool_or(F.col("q") > F.col("stock") - F.col("_before")).alias("_short"))
@@ -181,7 +177,7 @@ def settle(db: Tables, to_settle: DataFrame | None = None,
     return Settlement(decisions, accepted_lines, rounds)
 
 
-def settle_orders(db: Tables, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def settle_orders(db: Tables, max_rounds: int | None = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``orderid, customerid, accepted``; ``accepted`` is NULL for deferred orders."""
     decisions = settle(db, max_rounds=max_rounds).decisions
     return decisions.select(
@@ -223,8 +219,8 @@ def charge_and_reward(db: Tables, decisions: DataFrame, as_written: bool = False
 
     The wallet is chosen by the customer's latest checkout method before
     the paying event (``use_points``: loyalty; otherwise balance).  Cost is
-    ``totalamount x 100`` (totals missing in the table are backfilled from
-    the lines first); points gained are ``round(cost x 0.05)`` per order.
+    ``totalamount x 100``, where a total that is missing or 0 is that of the
+    order's lines with tax; points gained are ``round(cost x 0.05)`` per order.
     Returns ``customerid, balance, loyalty`` for customers with an
     accepted order.
 
@@ -234,15 +230,20 @@ def charge_and_reward(db: Tables, decisions: DataFrame, as_written: bool = False
     """
     accepted = decisions.filter(F.col("decision") == "accepted").select("orderid", "customerid", "seq")
     ids = accepted.select("orderid")
-    totals = backfill_order_totals(db.replace(
-        shop_orders=db.shop_orders.join(ids, "orderid", "left_semi"),
-        orderdetail=db.orderdetail.join(ids, "orderid", "left_semi"))).select("orderid", "totalamount")
-    methods = checkouts(db.shop_events).select(
-        "customerid", F.col("event_id").alias("_ck"), "method")
-    chosen = (accepted.join(methods, "customerid", "left")
-              .filter(F.col("_ck").isNull() | (F.col("_ck") < F.col("seq")))
-              .groupBy("orderid").agg(F.max(F.struct("_ck", "method")).alias("_m"))
-              .select("orderid", F.col("_m.method").alias("method")))
+    nets = (db.orderdetail.join(ids, "orderid", "left_semi").groupBy("orderid")
+            .agg(F.sum(F.coalesce("price", dec("0.00"))).alias("_net")))
+    stored = F.when(F.col("totalamount") != 0, F.col("totalamount"))
+    totals = (db.shop_orders.join(ids, "orderid", "left_semi").join(nets, "orderid", "left")
+              .select("orderid", F.coalesce(stored, with_tax(F.col("_net"), F.col("tax"))).alias("totalamount")))
+    # Payments and checkouts in one sequence per customer: each payment takes the last method before it.
+    methods = (checkouts(db.shop_events).join(accepted.select("customerid").distinct(), "customerid", "left_semi")
+               .select("customerid", F.col("event_id").alias("seq"), F.lit(None).cast("bigint").alias("orderid"),
+                       F.struct(F.col("event_id"), "method").alias("_m")))
+    both = methods.unionByName(accepted, allowMissingColumns=True)
+    bounds = both.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    chosen = (running_aggregates(both, ["customerid"], [F.col("seq")], {"_last": (F.col("_m"), "max", False)},
+                                 chunk_by=(F.col("seq"), True, bounds["lo"] or 0, bounds["hi"] or 0))
+              .filter(F.col("orderid").isNotNull()).select("orderid", F.col("_last.method").alias("method")))
     per_order = (accepted.join(totals, "orderid", "left").join(chosen, "orderid", "left")
                  .withColumn("_cost", (F.coalesce("totalamount", dec("0.00")) * 100).cast("bigint"))
                  .withColumn("_points", F.col("method") == "use_points")

@@ -31,7 +31,7 @@ from reelmart.sources.tables import Tables
 
 
 def checkout_batch(db: Tables, out: str, as_of: dt.datetime,
-                   max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                   max_rounds: int | None = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Run a checkout batch; returns one row per request with its outcome.
 
     Columns: ``event_id, customerid, orderid, verdict, decision, debit,

@@ -634,10 +634,10 @@ def stream_signup_quarantine_job(spark, tables_dir):
 
 
 def stream_stock_alerts_job(spark, tables_dir):
-    """Running stock per product from the stream of inserted lines, with alerts."""
+    """Running stock per product from the stream of accepted sales, with alerts."""
     db = _db(spark, tables_dir)
     out, ck = _stream_dirs(spark, "stream_stock_alerts")
-    return upkeep.stream_stock_alerts(spark, f"{tables_dir}/shop_events.parquet", db.inventory, out, ck)
+    return upkeep.stream_stock_alerts(spark, f"{tables_dir}/accepted_sales.parquet", db.inventory, out, ck)
 
 
 def stream_cart_lines_job(spark, tables_dir):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,18 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder below the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/reelmart/{job}/{uuid.uuid4().hex}"
-    local = _strip_scheme(path)
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/reelmart/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df, job: str):

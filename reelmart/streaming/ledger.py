@@ -35,7 +35,7 @@ from reelmart.operators import ledger
 from reelmart.operators.catalog import initial_alerts
 from reelmart.session import materialize
 from reelmart.sources.tables import Tables
-from reelmart.streaming.upkeep import DEFAULT_DELAY, distinct_events, read_event_stream, run_batches
+from reelmart.streaming.upkeep import distinct_events, read_event_stream, run_batches
 
 LEDGER_KINDS = ("signup", "checkout", "status_change", "promo")
 
@@ -70,8 +70,12 @@ def _base(base: Tables) -> Tables:
     return base.replace(alerts=initial_alerts(base), checkouts=checkouts)
 
 
-def current_state(spark: SparkSession, base: Tables, state: str) -> Tables:
-    """The base tables overlaid with the latest committed change of every changed key."""
+def current_state(spark: SparkSession, base: Tables, state: str, before_batch: int | None = None) -> Tables:
+    """The base tables overlaid with the latest committed change of every changed key.
+
+    With ``before_batch`` only earlier batches count, so a batch that runs again
+    starts from the same state as before and reads none of what it writes.
+    """
     start = _base(base)
     committed = _committed(spark, state).select("batch")
     frames = {}
@@ -87,6 +91,8 @@ def current_state(spark: SparkSession, base: Tables, state: str) -> Tables:
             continue
         changes = changes.withColumn("batch", F.col("batch").cast("bigint")).join(
             committed, "batch", "left_semi")
+        if before_batch is not None:
+            changes = changes.filter(F.col("batch") < before_batch)
         latest = changes.groupBy(*keys).agg(F.max("batch").alias("_latest"))
         rows = (changes.join(latest, list(keys)).filter(F.col("batch") == F.col("_latest"))
                 .select(*original.columns))
@@ -131,15 +137,16 @@ def ledger_changes(db: Tables, events: DataFrame, as_of: dt.datetime, seed: int
 
     changed_status = (ledger.set_order_status(db_b)
                       .join(ledger.latest_status_changes(db_b).select("orderid"), "orderid", "left_semi")
-                      .select("orderid", F.col("status").alias("_s")))
+                      .join(decisions.filter(F.col("decision") != "accepted").select("orderid"), "orderid", "left_anti")
+                      .select("orderid", F.col("status").alias("_s"), F.lit(True).alias("_set")))
     cart_requests = fresh.select(F.col("event_id").alias("seq"), "customerid").unionByName(
         accepted.select("seq", "customerid"))
     new_carts = materialize(ledger.open_new_carts(db_b, cart_requests, as_of.date()),
                             "ledger_new_carts")
     orders = (db.shop_orders.join(changed_status, "orderid", "left")
-              .withColumn("_changed", F.col("_s").isNotNull())
+              .withColumn("_changed", F.coalesce("_set", F.lit(False)))
               .withColumn("status", F.when(F.col("_changed"), F.col("_s")).otherwise(F.col("status")))
-              .drop("_s")
+              .drop("_s", "_set")
               .unionByName(new_carts.withColumn("_changed", F.lit(True))))
 
     repriced = materialize(ledger.repriced_lines(db_b.replace(shop_orders=orders.drop("_changed"))),
@@ -164,20 +171,20 @@ def ledger_changes(db: Tables, events: DataFrame, as_of: dt.datetime, seed: int
 
 
 def stream_ledger(spark: SparkSession, events_path: str, base: Tables, out: str, checkpoint: str,
-                  seed: int = 0, delay: str = DEFAULT_DELAY) -> DataFrame:
+                  seed: int = 0) -> DataFrame:
     """Run the ledger over the event stream; returns one summary row per micro-batch.
 
     The state lives under ``out/state``; read it with :func:`current_state`.
     Batches without events change nothing and write nothing.
     """
     state = f"{out}/state"
-    events = distinct_events(read_event_stream(spark, events_path), LEDGER_KINDS, delay)
+    events = distinct_events(read_event_stream(spark, events_path), LEDGER_KINDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         size = batch.count()
         if size:
-            current = current_state(spark, base, state)
+            current = current_state(spark, base, state, batch_id)
             as_of = batch.agg(F.max("ts").alias("t")).first()["t"]
             changes, counts = ledger_changes(current, batch, as_of, seed)
             for table, df in changes.items():

@@ -1,15 +1,14 @@
 """Upkeep jobs over the event log read as a stream.
 
-Each job reads the log with Structured Streaming, drops replayed events
-(same ``event_id``) with ``dropDuplicatesWithinWatermark`` - the watermark
-delay bounds the de-duplication state and must exceed how late events
-arrive - and hands every micro-batch to ``foreachBatch``.  A batch writes
-into a folder named after its batch id with ``overwrite``, so a batch that
-is replayed after a failure replaces its own output instead of adding to
-it; together with the checkpoint this gives exactly-once results across
-restarts.  Final tables are folded from the per-batch outputs, and since
-every fold is a sum or a "latest by event id", the result does not depend
-on how the stream was cut into batches.
+Each job reads the log with Structured Streaming and hands every micro-batch
+to ``foreachBatch``.  A batch writes into a folder named after its batch id
+with ``overwrite``, so a batch that is replayed after a failure replaces its
+own output instead of adding to it.  An event counts however late it arrives:
+nothing is dropped by its time.  Events delivered again are recognised by their
+id, either when the per-batch outputs are folded or, where a batch's work
+depends on earlier ones, by the ids the stream has seen.  Every fold is a sum
+or a "latest by event id", so it does not depend on how the stream was cut
+into batches.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelmart.functions.expressions import MONEY_TYPE, with_tax
 from reelmart.operators.carts import fold_cart_commands
@@ -26,19 +24,16 @@ from reelmart.operators.events import LINE_CHANGE_KINDS
 from reelmart.operators.ledger import line_delta
 from reelmart.operators.quality import validate_signup_rows
 from reelmart.sources.schemas import schema_of
-from reelmart.streaming.state import track_stock
 
-#: How late an event may arrive and still be de-duplicated against its copies.
-DEFAULT_DELAY = "4 days"
 
-
-def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log as a stream.
+def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      schema=None) -> DataFrame:
+    """The event log, or a table of another ``schema``, as a stream.
 
     ``path`` is a folder of Parquet files, or a single ``.parquet`` file
     (read through a glob on its folder).
     """
-    reader = spark.readStream.schema(schema_of("shop_events"))
+    reader = spark.readStream.schema(schema or schema_of("shop_events"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
@@ -47,11 +42,14 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def distinct_events(stream: DataFrame, kinds, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Events of some kinds with replays dropped (state kept for ``delay`` of event time)."""
-    return (stream.filter(F.col("kind").isin(*kinds))
-            .withWatermark("ts", delay)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+def events_of_kinds(stream: DataFrame, kinds) -> DataFrame:
+    """Events of some kinds, with those delivered again."""
+    return stream.filter(F.col("kind").isin(*kinds))
+
+
+def distinct_events(stream: DataFrame, kinds) -> DataFrame:
+    """Events of some kinds, each once; the stream keeps the ids it has seen."""
+    return events_of_kinds(stream, kinds).dropDuplicates(["event_id"])
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -92,14 +90,14 @@ def order_total_deltas(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def stream_order_totals(spark: SparkSession, events_path: str, orders: DataFrame, out: str,
-                        checkpoint: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+                        checkpoint: str) -> DataFrame:
     """Keep order amounts current from the line-change stream; returns and writes the totals.
 
     Per batch, each new event's deltas are written (stateless apart from
     de-duplication); the totals are the stored amounts plus the summed
     deltas, written to ``out/totals``.  Unknown orders are dropped.
     """
-    events = distinct_events(read_event_stream(spark, events_path), LINE_CHANGE_KINDS, delay)
+    events = events_of_kinds(read_event_stream(spark, events_path), LINE_CHANGE_KINDS)
     run_batches(order_total_deltas(events, orders), _batch_writer(f"{out}/deltas"), checkpoint)
     deltas = _read_batches(spark, f"{out}/deltas",
                            "event_id bigint, orderid bigint, d_net decimal(19,2), d_total decimal(29,2)")
@@ -115,12 +113,12 @@ def stream_order_totals(spark: SparkSession, events_path: str, orders: DataFrame
 # ---------------------------------------------------------------- wallet top-ups
 
 def stream_wallet_topups(spark: SparkSession, events_path: str, customers: DataFrame, out: str,
-                         checkpoint: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+                         checkpoint: str) -> DataFrame:
     """Keep balances current from the top-up stream (negative or NULL amounts count as 0).
 
     Returns ``customerid, balance`` for customers with at least one top-up.
     """
-    events = distinct_events(read_event_stream(spark, events_path), ("topup",), delay)
+    events = events_of_kinds(read_event_stream(spark, events_path), ("topup",))
     counted = events.select("event_id", "customerid",
                             F.greatest(F.coalesce("amount", F.lit(0)), F.lit(0)).cast("bigint")
                             .alias("amount"))
@@ -137,7 +135,7 @@ def stream_wallet_topups(spark: SparkSession, events_path: str, customers: DataF
 # ---------------------------------------------------------------- sign-up quarantine
 
 def stream_signup_quarantine(spark: SparkSession, events_path: str, customers: DataFrame, out: str,
-                             checkpoint: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+                             checkpoint: str) -> DataFrame:
     """Validate sign-ups as they arrive; valid rows and a quarantine with reasons are written.
 
     Each batch is checked against the stored usernames and written with
@@ -146,7 +144,7 @@ def stream_signup_quarantine(spark: SparkSession, events_path: str, customers: D
     so far, so a late sign-up with a smaller event id is handled the same
     as in a batch run.  Returns ``event_id, username, reason``.
     """
-    events = distinct_events(read_event_stream(spark, events_path), ("signup",), delay)
+    events = events_of_kinds(read_event_stream(spark, events_path), ("signup",))
     requests = events.select(
         "event_id", F.col("profile.username").alias("username"), F.col("profile.email").alias("email"),
         F.col("profile.address1").alias("address1"),
@@ -174,28 +172,28 @@ def stream_signup_quarantine(spark: SparkSession, events_path: str, customers: D
 
 # ---------------------------------------------------------------- running stock and alerts
 
-ALERT_SCHEMA = "prod_id bigint, event_id bigint, ts timestamp, stock int"
-SALE_STATE_SCHEMA = "stock long, alerted boolean"
+SALES_SCHEMA = "sale_id bigint, ts timestamp, prod_id bigint, quantity int"
 
 
-def stream_stock_alerts(spark: SparkSession, events_path: str, inventory: DataFrame, out: str,
-                        checkpoint: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+def stream_stock_alerts(spark: SparkSession, sales_path: str, inventory: DataFrame, out: str,
+                        checkpoint: str) -> DataFrame:
     """Running stock per product from the stream of accepted sales; one alert when it reaches 0.
 
-    Sales are inserted order lines; a sale whose quantity exceeds the
-    running stock is refused.  The state is one row per product (stock
-    and whether it was alerted), kept by ``applyInPandasWithState``;
-    products without a stock figure are not tracked.  Returns the alerts
-    ``prod_id, event_id, ts, stock``.
+    Every sale passed the stock check when it was accepted, so a product is
+    sold out by its last sale once its sales add up to the stock it had.
+    Products without a stock figure are not tracked.  Each batch writes its
+    sales; alerts follow from all sales so far, whatever order they arrived
+    in.  Returns the alerts ``prod_id, sale_id, ts, stock``.
     """
-    events = distinct_events(read_event_stream(spark, events_path), ("line_insert",), delay)
-    sales = (events.select("event_id", "ts", "prod_id", "quantity")
-             .join(inventory.select("prod_id", F.col("stock").alias("initial_stock")), "prod_id"))
-    alerts = sales.groupBy("prod_id").applyInPandasWithState(
-        track_stock, ALERT_SCHEMA, SALE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_batches(alerts, _batch_writer(f"{out}/alerts"), checkpoint)
-    return _read_batches(spark, f"{out}/alerts", ALERT_SCHEMA).select(
-        "prod_id", "event_id", "ts", "stock")
+    run_batches(read_event_stream(spark, sales_path, schema=SALES_SCHEMA), _batch_writer(f"{out}/sales"), checkpoint)
+    sold = (_read_batches(spark, f"{out}/sales", SALES_SCHEMA).dropDuplicates(["sale_id"])
+            .filter("quantity > 0").groupBy("prod_id")
+            .agg(F.sum("quantity").alias("_sold"), F.max(F.struct("sale_id", "ts")).alias("_last")))
+    alerts = (sold.join(inventory.filter("stock > 0").select("prod_id", "stock"), "prod_id")
+              .filter(F.col("_sold") >= F.col("stock"))
+              .select("prod_id", "_last.sale_id", "_last.ts", F.lit(0).alias("stock")))
+    alerts.write.mode("overwrite").parquet(f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts")
 
 
 # ---------------------------------------------------------------- stored cart lines
@@ -214,8 +212,7 @@ def _latest_lines(spark: SparkSession, folder: str, before_batch: int | None = N
 
 
 def stream_cart_lines(spark: SparkSession, events_path: str, orders: DataFrame, lines: DataFrame,
-                      products: DataFrame, inventory: DataFrame, out: str, checkpoint: str,
-                      delay: str = DEFAULT_DELAY) -> DataFrame:
+                      products: DataFrame, inventory: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Maintain stored cart lines from the add/set command stream, refusing quantities above stock.
 
     Commands for carts that are not open orders or for products without a
@@ -228,7 +225,7 @@ def stream_cart_lines(spark: SparkSession, events_path: str, orders: DataFrame,
     order, across batches in arrival order.  Returns ``orderid, prod_id,
     quantity`` of the touched lines that are present.
     """
-    events = distinct_events(read_event_stream(spark, events_path), ("cart_add", "cart_set"), delay)
+    events = distinct_events(read_event_stream(spark, events_path), ("cart_add", "cart_set"))
     folder = f"{out}/lines"
     open_ids = orders.filter(F.col("status").isNull()).select("orderid")
     priced = products.filter(F.col("price").isNotNull()).select("prod_id")

@@ -63,7 +63,8 @@ def test_register_customers_numbering(spark, mid):
     fresh = customers.new_customers(db, seed=1).orderBy("event_id").collect()
     base = analytics.max_key(db.customers, "customerid")
     assert [r["customerid"] for r in fresh] == list(range(base + 1, base + 1 + len(fresh)))
-    assert all(0 <= r["balance"] <= 10000 and r["balance"] % 100 == 0 for r in fresh)
+    assert all(0 <= r["balance"] <= 10000 for r in fresh)
+    assert any(r["balance"] % 100 for r in fresh)
     valid = quality.validate_signups(db).filter(F.col("reason").isNull()).count()
     assert len(fresh) == valid > 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,9 +157,8 @@ def test_settle_equals_sequential_loop_on_random_contention(spark):
     wants = [{p: rnd.randint(1, 3) for p in rnd.sample(range(1, 6), rnd.randint(1, 3))} for _ in range(30)]
     db = _settle_db(spark, stock, wants)
     expected, _ = sequential(stock, wants)
-    for small in (0, 10_000):
-        got = dict(rows(ledger.settle(db, small_rounds_rows=small).decisions, "orderid", "decision"))
-        assert [got[i + 1] == "accepted" for i in range(len(wants))] == expected
+    got = dict(rows(ledger.settle(db).decisions, "orderid", "decision"))
+    assert [got[i + 1] == "accepted" for i in range(len(wants))] == expected
 
 
 def test_charge_and_reward_money(spark):
@@ -244,8 +244,7 @@ def test_cart_fold_equals_sequential_loop(spark):
         refused_all += refused
     commands = spark.createDataFrame(cmd_rows, "event_id bigint, orderid bigint, prod_id bigint, op string, quantity int, stock int")
     initial = spark.createDataFrame(init_rows, "orderid bigint, prod_id bigint, quantity int")
-    for small in (0, 10_000):
-        _check_fold(carts.fold_cart_commands(commands, initial, small_rows=small), expected, refused_all)
+    _check_fold(carts.fold_cart_commands(commands, initial), expected, refused_all)
 
 
 def _check_fold(folded, expected, refused_all):
@@ -390,3 +389,16 @@ def test_shortfall_boundaries(spark):
                  orderdetail=[line(1, 1, "1.00", 3), line(1, 2, "1.00", 4), line(1, 3, "1.00", 99),
                               line(2, 2, "1.00", 9)])
     assert rows(carts.stock_shortfalls(db), "orderid", "prod_id", "quantity", "stock") == [(1, 2, 4, 3)]
+
+
+def test_charge_uses_the_stored_total_and_the_method_before_the_payment(spark):
+    db = make_db(spark, customers=[dict(customerid=1, username="u", balance=9000, loyalty=8000)],
+                 shop_orders=[dict(orderid=1, customerid=1, tax=Decimal(15), netamount=None, totalamount=Decimal(50)),
+                              dict(orderid=2, customerid=1, tax=Decimal(15), netamount=Decimal(0), totalamount=Decimal(0))],
+                 orderdetail=[dict(orderid=1, prod_id=1, price=Decimal(10), quantity=1), dict(orderid=2, prod_id=1, price=Decimal(10), quantity=1)],
+                 shop_events=[dict(event_id=1, kind="checkout", customerid=1, method="use_money"),
+                              dict(event_id=3, kind="checkout", customerid=1, method="use_points")])
+    decisions = spark.createDataFrame([(1, 1, 2, "accepted"), (2, 1, 4, "accepted")],
+                                      "orderid bigint, customerid bigint, seq bigint, decision string")
+    # 50.00 in money, then 10.00 with tax in points; both gain 5%.
+    assert rows(ledger.charge_and_reward(db, decisions), "balance", "loyalty") == [(4000, 8000 - 1150 + 250 + 58)]

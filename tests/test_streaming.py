@@ -6,7 +6,6 @@ import shutil
 import tempfile
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -23,26 +22,24 @@ def small(data_root):
 
 
 def _split_log(src: str, folder: str, parts: int) -> list[str]:
-    """Write the event log as ``parts`` files cut by event id, each ending with a replay of its first row."""
+    """Write the log as ``parts`` files in order of arrival, each ending with a replay of its first row.
+
+    Events that arrive late then come in a later file than events after them.
+    """
     table = pq.read_table(src)
-    ids = table.column("event_id")
-    lo, hi = pc.min(ids).as_py(), pc.max(ids).as_py()
-    step = (hi - lo) // parts + 1
+    size = table.num_rows // parts + 1
     paths = []
     for i in range(parts):
-        mask = pc.and_(pc.greater_equal(ids, lo + i * step), pc.less(ids, lo + (i + 1) * step))
-        part = table.filter(mask)
-        if part.num_rows:
-            part = pa.concat_tables([part, part.slice(0, 1)])
+        part = table.slice(i * size, size)
         path = f"{folder}/part-{i}.parquet"
         paths.append(path)
-        pq.write_table(part, path)
+        pq.write_table(pa.concat_tables([part, part.slice(0, 1)]), path)
     return paths
 
 
-def _run_in_two_goes(small, tmp, start):
+def _run_in_two_goes(small, tmp, start, table="shop_events"):
     """Run a stream over the first two files, then again after the third arrives."""
-    src = f"{small}/shop_events.parquet"
+    src = f"{small}/{table}.parquet"
     staging = tempfile.mkdtemp(dir=tmp)
     files = _split_log(src, staging, 3)
     live = tempfile.mkdtemp(dir=tmp)
@@ -55,7 +52,7 @@ def _run_in_two_goes(small, tmp, start):
 
 
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
 def test_order_totals_stream_equals_batch(spark, small, tmp_path):
@@ -93,3 +90,31 @@ def test_cart_stream_equals_batch(spark, small, tmp_path):
     expected = carts.apply_cart_commands(db)["lines"]
     assert rows(result, "orderid", "prod_id", "quantity") == rows(
         expected, "orderid", "prod_id", "quantity")
+
+
+def test_stock_alerts_do_not_depend_on_the_cut(spark, small, tmp_path):
+    db = load_tables(spark, small)
+    alerts = _run_in_two_goes(small, tmp_path, lambda live, out, ck: upkeep.stream_stock_alerts(
+        spark, live, db.inventory, out, ck), "accepted_sales")
+    stock = {r["prod_id"]: r["stock"] for r in db.inventory.collect()}
+    last, seen = {}, set()
+    for r in sorted(spark.read.parquet(f"{small}/accepted_sales.parquet").collect(), key=lambda r: r["sale_id"]):
+        if r["sale_id"] not in seen and stock.get(r["prod_id"]):
+            seen.add(r["sale_id"])
+            stock[r["prod_id"]] -= r["quantity"]
+            if stock[r["prod_id"]] == 0:
+                last[r["prod_id"]] = r["sale_id"]
+    assert last and dict(rows(alerts, "prod_id", "sale_id")) == last
+
+
+def test_ledger_batch_runs_again_from_the_same_state(spark, small, tmp_path):
+    from reelmart.streaming import ledger as ledger_stream
+    db = load_tables(spark, small)
+    out = str(tmp_path / "out")
+
+    def run(checkpoint):
+        ledger_stream.stream_ledger(spark, f"{small}/shop_events.parquet", db, out, str(tmp_path / checkpoint))
+        return rows(ledger_stream.current_state(spark, db, f"{out}/state").shop_orders, "orderid", "customerid", "status")
+
+    first = sorted(run("one"), key=str)
+    assert sorted(run("two"), key=str) == first
