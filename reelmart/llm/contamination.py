@@ -118,7 +118,7 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     passes = max(1, math.ceil(chars / CHARS_A_PASS))
     found = None
     for k in range(passes):
-        part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toPandas()
+        part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toArrow().to_pandas()
         words, starts = hashed_words(part["text"])
         values, at = distinct(*shingles(words, starts, SIZE))
         long = np.flatnonzero(np.diff(starts) >= SIZE)

@@ -153,14 +153,14 @@ def _packed(blocks: pd.DataFrame) -> pd.DataFrame:
 def _links(distinct: DataFrame, threshold: float, kind: str) -> DataFrame:
     """``vec, links, low``: how many vectors each is linked with, by what it was compared with."""
     spark = distinct.sparkSession
-    sample = distinct.select("vec", "vector").orderBy(F.xxhash64("vec")).limit(SAMPLE).toPandas()
+    sample = distinct.select("vec", "vector").orderBy(F.xxhash64("vec")).limit(SAMPLE).toArrow().to_pandas()
     points, radius, owner = _unit(np.stack(sample["vector"].to_list())), 2.0, np.zeros(len(sample), int)
     most = min(CELLS, 1 + 4 * distinct.count() // BLOCK)
     while radius > 0.05 and (finer := _cover(points, radius / 2, most)) is not None:
         owner, radius = finer, radius / 2
     centres = np.stack([points[np.flatnonzero(owner == k)[0]] for k in np.unique(owner)])
     dealt = materialize(distinct.mapInPandas(_assign(centres, kind), "vec long, copies long, cell long, far double, vector binary"), "vectors")
-    cells = dealt.groupBy("cell").agg(F.max("far").alias("far"), F.ceil(F.count("*") / BLOCK).alias("blocks")).toPandas()  # CELLS rows at most
+    cells = dealt.groupBy("cell").agg(F.max("far").alias("far"), F.ceil(F.count("*") / BLOCK).alias("blocks")).toArrow().to_pandas()  # CELLS rows at most
     apart = _distances(centres[cells["cell"]], centres[cells["cell"]])
     far, number, size = cells["far"].to_numpy(), cells["cell"].tolist(), cells["blocks"].tolist()
     near = [(number[i], number[j]) for i, j in np.argwhere(apart <= far[:, None] + far[None] + math.sqrt(2 - 2 * threshold) + SLACK) if i <= j]

@@ -163,7 +163,7 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ())
         for batch in batches:
             yield pd.DataFrame(_features(lexicon, batch["text"])[:, 1:], columns=["total", "density"]).assign(toxic=batch["toxic"].to_numpy())
 
-    table = rows.mapInPandas(measured, "total double, density double, toxic int").toPandas()  # SAMPLE rows at most
+    table = rows.mapInPandas(measured, "total double, density double, toxic int").toArrow().to_pandas()  # SAMPLE rows at most
     rows.unpersist()
     features = np.column_stack([np.ones(len(table)), table["total"], table["density"]])
     return Lexicon(weights, exceptions, _fit(features, table["toxic"].to_numpy()))
