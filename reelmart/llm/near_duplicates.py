@@ -22,6 +22,8 @@ from reelmart.session import materialize
 
 #: MinHashes in a partial key.
 ROWS = 3
+#: Ways to choose the member that the others in a table key are compared with.
+LEADERS = 4
 #: Probability, at most, that a pair just at the threshold meets in no table.
 MISS = 2e-3
 
@@ -99,7 +101,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links) and ``kept`` (the document is that one).
 
     Documents with equal sets count as one and are never paired with each other.
-    Every table key's members are compared with one of them, another for each
+    Every table key's members are compared with one of them, chosen in a few ways by
     key; only members that are then still in different components, and have
     enough shingles in common with any other, are compared among each other, so
     the comparisons within a large group of near copies grow with its size and
@@ -119,7 +121,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tables = F.array(*(F.xxhash64(F.lit(i * sides + j), F.col("keys")[i], F.col("keys")[sides + j])
                        for i in range(sides) for j in range(sides)))
     entries = classes.select(F.explode(tables).alias("key"), "doc", F.col("n_shingles").alias("n"))
-    shared = entries.groupBy("key").agg(F.min_by("doc", F.xxhash64("key", "doc")).alias("first"), F.count("*").alias("members")).where("members > 1")
+    shared = entries.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.pmod("key", F.lit(LEADERS)), "doc")).alias("first"), F.count("*").alias("members")).where("members > 1")
     members = materialize(entries.join(shared.drop("members"), "key"), "near_duplicates")
 
     texts = docs.withColumnRenamed("doc_id", "doc").join(members.select("doc").distinct(), "doc", "left_semi")
