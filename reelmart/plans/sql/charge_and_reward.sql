@@ -35,7 +35,7 @@ net AS (SELECT orderid, sum(coalesce(price, 0)) AS n FROM orderdetail
         WHERE orderid IN (SELECT orderid FROM acc) GROUP BY orderid),
 tot AS (
     SELECT o.orderid,
-           CASE WHEN (o.netamount IS NULL OR o.totalamount IS NULL) AND net.n IS NOT NULL
+           CASE WHEN coalesce(o.totalamount, 0) = 0 AND net.n IS NOT NULL
                 THEN round(net.n * (1 + o.tax * 0.01), 2) ELSE o.totalamount END AS total
     FROM shop_orders o LEFT JOIN net ON net.orderid = o.orderid
     WHERE o.orderid IN (SELECT orderid FROM acc)),

@@ -10,7 +10,8 @@ merges AS (SELECT cart_id, max(struct_pack(e := event_id, c := customerid)) AS m
 carts AS (SELECT customerid, min(orderid) AS orderid FROM shop_orders WHERE status IS NULL GROUP BY customerid),
 targets AS (SELECT mg.cart_id, c.orderid, mg.m.e AS merge_id FROM merges mg JOIN carts c ON c.customerid = mg.m.c),
 gt AS (SELECT t.orderid, g.prod_id, max(struct_pack(e := t.merge_id, q := g.quantity)).q AS gq
-       FROM guest g JOIN targets t ON t.cart_id = g.cart_id GROUP BY t.orderid, g.prod_id),
+       FROM guest g JOIN targets t ON t.cart_id = g.cart_id LEFT JOIN inventory s ON s.prod_id = g.prod_id
+       WHERE s.stock IS NULL OR g.quantity <= s.stock GROUP BY t.orderid, g.prod_id),
 allowed AS (
     SELECT gt.orderid, gt.prod_id, gt.gq AS quantity, CAST(gt.gq * p.price AS DECIMAL(18,2)) AS price
     FROM gt LEFT JOIN inventory i ON i.prod_id = gt.prod_id JOIN products p ON p.prod_id = gt.prod_id
