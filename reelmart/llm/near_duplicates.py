@@ -24,6 +24,8 @@ from reelmart.session import materialize
 ROWS = 3
 #: Ways to choose the member that the others in a table key are compared with.
 LEADERS = 4
+#: 64-bit words in a document's bitmap of shingles.
+BITMAP = 16
 #: Probability, at most, that a pair just at the threshold meets in no table.
 MISS = 2e-3
 
@@ -61,13 +63,35 @@ def _signatures(size: int, sides: int):
     return run
 
 
+def _bitmap(shingles_: np.ndarray) -> np.ndarray:
+    seen = np.zeros(64 * BITMAP, bool)
+    seen[shingles_ % np.uint64(64 * BITMAP)] = True
+    return np.packbits(seen).view(np.int64)
+
+
+def _unlike(x: str, y: str) -> str:
+    """SQL for the bits in which two bitmaps differ: so many shingles are in one set only, at least."""
+    return "(" + " + ".join(f"bit_count({x}{i} ^ {y}{i})" for i in range(BITMAP)) + ")"
+
+
+def _first_equal(x: str, y: str, numbers: range) -> str:
+    """SQL for the first of the numbered columns that is equal on both sides."""
+    return "(CASE " + " ".join(f"WHEN {x}{i} = {y}{i} THEN {i}" for i in numbers) + " END)"
+
+
+def _with_component(rows: DataFrame, found: DataFrame, doc: str, name: str) -> DataFrame:
+    known = found.select(F.col("node").alias(doc), F.col("component").alias(name))
+    return rows.join(known, doc, "left").withColumn(name, F.coalesce(name, doc))
+
+
 def _full_sets(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b, values, at in _sets(texts, size):
-                yield pd.DataFrame({"doc": batch["doc"].iloc[a:b].array,
-                                    "shingles": [values[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)]})
+                sets = [values[i:j] for i, j in zip(at[:-1], at[1:], strict=True)]
+                yield pd.DataFrame({"doc": batch["doc"].iloc[a:b].array, "shingles": [s.tobytes() for s in sets],
+                                    "bits": [_bitmap(s) for s in sets]})
 
     return run
 
@@ -102,10 +126,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Documents with equal sets count as one and are never paired with each other.
     Every table key's members are compared with one of them, chosen in a few ways by
-    key; only members that are then still in different components, and have
-    enough shingles in common with any other, are compared among each other, so
-    the comparisons within a large group of near copies grow with its size and
-    not with the square of it.
+    key, and then with the one most like the others.  Only members that are still
+    in different components are compared among each other, unless the shingles
+    known to be in one set only rule out a link; no link is lost by that.
 
     A text that is null or has no words is linked with nothing.  A row without
     an id is kept and has no component.  Repeated rows give repeated results.
@@ -120,12 +143,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                           .agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc")), "near_duplicates")
     tables = F.array(*(F.xxhash64(F.lit(i * sides + j), F.col("keys")[i], F.col("keys")[sides + j])
                        for i in range(sides) for j in range(sides)))
-    entries = classes.select(F.explode(tables).alias("key"), "doc", F.col("n_shingles").alias("n"))
-    shared = entries.groupBy("key").agg(F.min_by("doc", F.xxhash64(F.pmod("key", F.lit(LEADERS)), "doc")).alias("first"), F.count("*").alias("members")).where("members > 1")
+    entries = classes.select(F.posexplode(tables).alias("table", "key"), "doc", F.col("n_shingles").alias("n"))
+    leader = F.min_by("doc", F.xxhash64(F.pmod("key", F.lit(LEADERS)), "doc"))
+    shared = entries.groupBy("key").agg(leader.alias("first"), F.count("*").alias("members")).where("members > 1")
     members = materialize(entries.join(shared.drop("members"), "key"), "near_duplicates")
 
     texts = docs.withColumnRenamed("doc_id", "doc").join(members.select("doc").distinct(), "doc", "left_semi")
-    sets = materialize(texts.mapInPandas(_full_sets(size), "doc long, shingles binary").dropDuplicates(["doc"]),
+    sets = materialize(texts.mapInPandas(_full_sets(size), "doc long, shingles binary, bits array<long>").dropDuplicates(["doc"]),
                        "near_duplicates")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -136,21 +160,44 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     star = members.where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
     links = materialize(confirmed(star), "near_duplicates")
     found = connected_components(links)
-    named = members.join(found, members["doc"] == found["node"], "left").select(
-        "key", "doc", "n", F.coalesce("component", "doc").alias("c"))
+    named = _with_component(members.drop("first"), found, "doc", "c")
     split = named.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi").select("key")
     open_keys = materialize(named.join(split, "key"), "near_duplicates")
     # Shingles that no other open document has cannot be common to a pair.
-    own = (sets.join(open_keys.select("doc").distinct(), "doc", "left_semi").mapInPandas(_listed, "shingle long, doc long")
+    open_sets = sets.join(open_keys.select("doc").distinct(), "doc", "left_semi")
+    own = (open_sets.mapInPandas(_listed, "shingle long, doc long")
            .groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("docs")).where("docs = 1")
            .groupBy("doc").agg(F.count("*").alias("own")))
-    open_keys = materialize(open_keys.join(own, "doc", "left").select(
-        "key", "doc", "n", "c", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "near_duplicates")
-    other = open_keys.select("key", *(F.col(x).alias(f"{x}2") for x in ("doc", "n", "c", "common")))
-    most = "least(common, common2)"
-    rest = (open_keys.join(other, (open_keys["key"] == other["key"]) & F.expr(
-                f"c < c2 AND 100 * {most} >= {percent} * (n + n2 - {most})"))
-            .select(F.col("doc").alias("a"), F.col("doc2").alias("b")).distinct())
+    open_docs = materialize(open_sets.join(own, "doc", "left").join(classes.select("doc", "keys"), "doc").select(
+        "doc", "bits", "keys", F.coalesce("own", F.lit(0)).alias("own")), "near_duplicates")
+
+    # The member with the fewest shingles of its own is the one most like the others.
+    centres = materialize(open_keys.join(open_docs.select("doc", "own"), "doc").groupBy("key")
+                          .agg(F.min(F.struct("own", "doc", "c")).alias("m"))
+                          .select("key", F.col("m.doc").alias("centre"), F.col("m.c").alias("home")), "near_duplicates")
+    star = (open_keys.join(centres, "key").where("c != home")
+            .select(F.greatest("doc", "centre").alias("a"), F.least("doc", "centre").alias("b")).distinct())
+    links = materialize(links.union(confirmed(star)), "near_duplicates")
+    found = connected_components(links)
+
+    # What is still apart is compared once, in the first table where a pair meets.
+    homes = _with_component(centres.drop("home"), found, "centre", "home")
+    placed = _with_component(open_keys.drop("c"), found, "doc", "c").join(homes, "key").join(open_docs, "doc")
+    columns = [("bits", "b", BITMAP), ("keys", "k", 2 * sides)]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("table", "doc", "n", "c", "own", "home")),
+                           *(F.col(c)[i].alias(f"{name}_{short}{i}") for c, short, many in columns for i in range(many)))
+
+    apart = F.expr(
+        "x_c != y_c AND (x_c < y_c OR y_c = y_home)"
+        f" AND {100 + percent} * least(x_n - x_own, y_n - y_own) >= {percent} * (x_n + y_n)"
+        f" AND {_first_equal('x_k', 'y_k', range(sides))} = x_table DIV {sides}"
+        f" AND {_first_equal('x_k', 'y_k', range(sides, 2 * sides))} = {sides} + x_table % {sides}"
+        f" AND {100 - percent} * (x_n + y_n) >= {100 + percent} * {_unlike('x_b', 'y_b')}")
+    x, y = side(placed.where("c != home"), "x"), side(placed, "y")
+    rest = (x.join(y, (x["key"] == y["key"]) & apart)
+            .select(F.greatest("x_doc", "y_doc").alias("a"), F.least("x_doc", "y_doc").alias("b")).distinct())
     found = connected_components(links.union(confirmed(rest)))
 
     grouped = classes.join(found, classes["doc"] == found["node"], "left").select(
