@@ -173,7 +173,7 @@ def order_history(db: Tables, customer_ids=None) -> DataFrame:
         else:
             orders = orders.filter(F.col("customerid").isin(list(customer_ids)))
     orders = orders.select("customerid", "orderid", "orderdate", "totalamount")
-    lines = (order_lines(db).join(orders.select("orderid"), "orderid", "left_semi")
+    lines = (order_lines(db.replace(shop_orders=orders))
              .groupBy("orderid").agg(F.sort_array(F.collect_list(F.struct(
                  "title", "quantity", "paid_amount",
                  (F.col("unit_price") * F.col("quantity")).cast(WIDE_MONEY_TYPE).alias("amount"))))

@@ -55,6 +55,16 @@ def split_year_range(movies: DataFrame) -> DataFrame:
     return movies.withColumn("start_year", first_year("year")).withColumn("end_year", last_year("year"))
 
 
+def unique_credits(credits: DataFrame) -> DataFrame:
+    """One row per person, film and role; of repeated ones, the smallest by its other columns stays."""
+    key = ["personid", "movieid", "role"]
+    rest = [c for c in credits.columns if c not in key]
+    if not rest:
+        return credits.distinct()
+    return (credits.groupBy(key).agg(F.min(F.struct(*rest)).alias("_rest"))
+            .select(*(F.col(c) if c in key else F.col(f"_rest.{c}").alias(c) for c in credits.columns)))
+
+
 def seed_balances(customers: DataFrame, max_balance: int = 100, seed: int = 0) -> DataFrame:
     """``customerid, balance``: a reproducible uniform integer in ``[0, max_balance]`` per customer."""
     return customers.select("customerid",

@@ -64,12 +64,6 @@ FOREIGN_KEYS = (
 )
 
 
-def _rule(table: str, rule: str, columns: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                             F.lit(columns).alias("columns"),
-                             F.col("v").cast("bigint").alias("violations"))
-
-
 def check_keys(db: Tables, keys=PRIMARY_KEYS, lengths=LENGTH_LIMITS) -> DataFrame:
     """Count primary-key, not-null and length violations.
 
@@ -78,18 +72,17 @@ def check_keys(db: Tables, keys=PRIMARY_KEYS, lengths=LENGTH_LIMITS) -> DataFram
     ``table, rule, columns, violations``.
     """
     parts = []
-    for table, cols in keys:
-        df = db[table]
-        aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(*cols).alias("keys")]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in cols]
-        stats = df.agg(*aggs)
-        parts.append(_rule(table, "primary_key", ",".join(cols),
-                           stats.select((F.col("rows") - F.col("keys")).alias("v"))))
-        for c in cols:
-            parts.append(_rule(table, "not_null", c, stats.select(F.col(f"null_{c}").alias("v"))))
-    for table, col, limit in lengths:
-        stats = db[table].agg(F.count_if(F.char_length(col) > limit).alias("v"))
-        parts.append(_rule(table, "length", col, stats))
+    for table in dict.fromkeys(name for name, *_ in (*keys, *lengths)):
+        found = []
+        for cols in (c for name, c in keys if name == table):
+            found.append(("primary_key", ",".join(cols), F.count(F.lit(1)) - F.count_distinct(*cols)))
+            found += [("not_null", c, F.count_if(F.col(c).isNull())) for c in cols]
+        found += [("length", c, F.count_if(F.char_length(c) > limit)) for name, c, limit in lengths if name == table]
+        stats = db[table].agg(*(v.cast("bigint").alias(f"v{i}") for i, (_, _, v) in enumerate(found)))
+        parts.append(stats.select(F.inline(F.array(*(
+            F.struct(F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.lit(cols).alias("columns"),
+                     F.coalesce(f"v{i}", F.lit(0)).alias("violations"))
+            for i, (rule, cols, _) in enumerate(found))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

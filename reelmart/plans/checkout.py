@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.expressions import REWARD_RATE
+from reelmart.functions.expressions import REWARD_RATE, money, with_tax
 from reelmart.operators.ledger import (
     DEFAULT_MAX_ROUNDS,
     apply_inventory_sales,
@@ -83,10 +83,14 @@ def checkout_batch(db: Tables, out: str, as_of: dt.datetime,
         db, decisions.filter(F.col("decision") == "accepted").select("seq", "customerid"), as_of.date())
     write_table(new_carts, f"{out}/new_carts")
     new_carts = spark.read.parquet(f"{out}/new_carts")
-    paid = decisions.filter(F.col("decision") == "accepted").select("orderid", F.lit(True).alias("_paid"))
+    paid = accepted_lines.groupBy("orderid").agg(F.sum(F.coalesce("price", F.lit(0))).alias("_net"))
+    accepted = F.col("_net").isNotNull()
     orders = (db.shop_orders.join(paid, "orderid", "left")
-              .withColumn("status", F.when(F.col("_paid"), F.lit("Paid")).otherwise(F.col("status")))
-              .drop("_paid").unionByName(new_carts))
+              .withColumns({
+                  "status": F.when(accepted, F.lit("Paid")).otherwise(F.col("status")),
+                  "netamount": F.when(accepted, money("_net")).otherwise(F.col("netamount")),
+                  "totalamount": F.when(accepted, money(with_tax("_net", "tax"))).otherwise(F.col("totalamount"))})
+              .drop("_net").unionByName(new_carts))
     write_table(orders, f"{out}/shop_orders")
 
     return charged.select("event_id", "customerid", "orderid", "verdict", "decision", "debit",

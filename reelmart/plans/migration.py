@@ -3,7 +3,8 @@
 1. merge duplicate order lines;
 2. count key violations (the constraints the clean schema declares);
 3. evolve customers (wallet and promo columns, personal columns dropped);
-4. split film year ranges into start and end years;
+4. split film year ranges into start and end years, drop repeated credits, and
+   carry products and inventory over;
 5. start an empty alert table;
 6. seed opening balances;
 7. normalise genres, countries and languages into dimensions and bridges;
@@ -31,6 +32,7 @@ from reelmart.operators.migrate import (
     normalize_attribute,
     seed_balances,
     split_year_range,
+    unique_credits,
 )
 from reelmart.operators.quality import check_keys
 from reelmart.sources.sinks import write_table
@@ -42,9 +44,12 @@ NORMALISED = (
     ("imdb_moviegenres", "genre", "genreid", "imdb_genres", "imdb_genremovies", ()),
     ("imdb_moviecountries", "country", "countryid", "imdb_countries", "imdb_countrymovies", ()),
     ("imdb_movielanguages", "language", "languageid", "imdb_languages", "imdb_languagemovies",
-     ("extrainformation",)),
+     ("extra_information",)),
 )
 
+#: Columns that the clean schema names differently.
+RENAMED = {"extrainformation": "extra_information"}
+
 
 def normalize_to(spark: SparkSession, raw: DataFrame, value: str, id_name: str, out: str,
                  carry=()) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +82,7 @@ def migrate(db: Tables, out: str, as_of_year: int, seed: int = 0,
                  .withColumn("balance", F.coalesce("_seed", F.col("balance"))).drop("_seed"))
 
     def normalise(raw, value, id_name, dim_name, bridge_name, carry):
-        normalize_to(spark, db[raw], value, id_name, f"{out}/{dim_name}", carry)
+        normalize_to(spark, db[raw].withColumnsRenamed(RENAMED), value, id_name, f"{out}/{dim_name}", carry)
         paths[dim_name] = f"{out}/{dim_name}/dimension"
         paths[bridge_name] = f"{out}/{dim_name}/bridge"
 
@@ -89,6 +94,9 @@ def migrate(db: Tables, out: str, as_of_year: int, seed: int = 0,
         lambda: save("key_violations", check_keys(db.replace(orderdetail=lines))),
         lambda: save("customers", customers),
         lambda: save("imdb_movies", split_year_range(db.imdb_movies)),
+        lambda: save("imdb_credits", unique_credits(db.imdb_credits)),
+        lambda: save("products", db.products),
+        lambda: save("inventory", db.inventory),
         lambda: save("alerts", spark.createDataFrame([], "empty_date timestamp, inventoryid bigint")),
         backfill,
     ] + [lambda spec=spec: normalise(*spec) for spec in NORMALISED]

@@ -39,8 +39,8 @@ WITH s AS (
       AND o.orderdate >= make_date(least(year1, year2), 1, 1)
       AND o.orderdate < make_date(greatest(year1, year2) + 1, 1, 1)
     GROUP BY 1, 2, 3),
-best AS (SELECT year, max(sales) AS sales FROM s GROUP BY year)
-SELECT s.year, s.movieid, s.film, s.sales FROM s JOIN best ON s.year = best.year AND s.sales = best.sales
+ranked AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY sales DESC) AS place FROM s)
+SELECT year, movieid, film, sales FROM ranked WHERE place = 1
 """
 
 TOP_ACTORS_SQL = """
@@ -80,7 +80,7 @@ FROM imdb_movies m
 LEFT SEMI JOIN imdb_moviegenres g
   ON g.movieid = m.movieid
  AND (size(search_movies.genres) = 0 OR exists(search_movies.genres, p -> g.genre LIKE p))
-WHERE m.movietitle ILIKE concat('%', search_movies.title, '%')
+WHERE contains(lower(m.movietitle), lower(search_movies.title))
 """
 
 FUNCTIONS = (MONTH_TEXT_SQL, TOP_SALES_SQL, TOP_ACTORS_SQL, SEARCH_MOVIES_SQL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import json
 import os
@@ -10,10 +11,13 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from helpers import D, event, line, make_db, order
 from pyspark.sql import functions as F
 
 from reelmart.operators import analytics, catalog, customers, purge, quality
 from reelmart.plans import jobs
+from reelmart.plans.checkout import checkout_batch
+from reelmart.plans.migration import migrate
 from reelmart.plans.sql_functions import register_sql
 from reelmart.sources import load_tables
 from reelmart.sources.catalogue_json import read_catalogue
@@ -261,10 +265,50 @@ def test_migration_writes_every_table(spark, small):
     db = load_tables(spark, small)
     expected = {"orderdetail_merged", "key_violations", "customers", "imdb_movies", "alerts",
                 "imdb_genres", "imdb_genremovies", "imdb_countries", "imdb_countrymovies",
-                "imdb_languages", "imdb_languagemovies", "orderdetail", "orders"}
+                "imdb_languages", "imdb_languagemovies", "orderdetail", "orders",
+                "products", "inventory", "imdb_credits"}
     assert set(summary) == expected
     assert summary["orders"] == db.shop_orders.count()
     assert summary["customers"] == db.customers.count()
     assert summary["orderdetail"] == summary["orderdetail_merged"]
     assert summary["imdb_genres"] == db.imdb_moviegenres.select("genre").distinct().count()
     assert summary["alerts"] == 0
+    assert summary["products"] == db.products.count()
+    assert summary["imdb_credits"] == db.imdb_credits.select("personid", "movieid", "role").distinct().count()
+
+
+def test_migrated_tables_hold_clean_values(spark, tmp_path):
+    cast = dict(personid=1, movieid=1, role="actor")
+    db = make_db(spark, imdb_credits=[cast, cast, cast | {"role": "director"}],
+                 imdb_movielanguages=[dict(movieid=1, language="French", extrainformation="dubbed")],
+                 products=[dict(prod_id=7, movieid=1)], inventory=[dict(prod_id=7, stock=3)])
+    paths = migrate(db, str(tmp_path), 2020)
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    assert sorted(r.role for r in tables["imdb_credits"].collect()) == ["actor", "director"]
+    assert [r.extra_information for r in tables["imdb_languagemovies"].collect()] == ["dubbed"]
+    assert [(r.prod_id, r.stock) for r in tables["inventory"].collect()] == [(7, 3)]
+
+
+def test_search_text_may_hold_a_backslash_or_wildcard(spark):
+    db = make_db(spark, imdb_movies=[dict(movieid=1, movietitle="A\\b (1998)"), dict(movieid=2, movietitle="Ab (1998)")],
+                 imdb_moviegenres=[dict(movieid=1, genre="Drama"), dict(movieid=2, genre="Drama")])
+    assert [r.movieid for r in catalog.search_movies(db, "a\\B").collect()] == [1]
+    assert catalog.search_movies(db, "a%b").collect() == []
+
+
+def test_checkout_charges_the_cart_and_opens_the_next(spark, tmp_path):
+    db = make_db(spark,
+                 customers=[dict(customerid=1, balance=5000, loyalty=0), dict(customerid=2, balance=1, loyalty=0)],
+                 products=[dict(prod_id=7, movieid=1)], inventory=[dict(prod_id=7, stock=3, sales=0)],
+                 shop_orders=[order(10, 1, "2023-01-01", net="0", total="0"), order(11, 2, "2023-01-01", net="0", total="0")],
+                 orderdetail=[line(10, 7, "20.00", 2), line(11, 7, "20.00", 1)],
+                 shop_events=[event(5, "checkout", customerid=1, method="use_balance"),
+                              event(6, "checkout", customerid=2, method="use_balance")])
+    out = checkout_batch(db, str(tmp_path), dt.datetime(2023, 11, 2)).orderBy("event_id").collect()
+    assert [(r.verdict, r.decision, r.debit, r.points) for r in out] == [
+        ("approved", "accepted", 2300, 115), ("refused", None, 0, 0)]
+    orders = {r.orderid: r for r in spark.read.parquet(str(tmp_path / "shop_orders")).collect()}
+    assert (orders[10].status, orders[10].netamount, orders[10].totalamount) == ("Paid", D("20.00"), D("23.00"))
+    assert (orders[11].status, orders[11].totalamount) == (None, D("0"))
+    assert (orders[12].customerid, orders[12].status, orders[12].orderdate) == (1, None, dt.date(2023, 11, 2))
+    assert set(orders) == {10, 11, 12}
