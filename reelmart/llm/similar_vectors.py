@@ -170,7 +170,7 @@ def _links(distinct: DataFrame, threshold: float, kind: str) -> DataFrame:
     names = blocks.select("cell", "block")
     pairs = (spark.createDataFrame(near, "cell long, cell2 long").join(names, "cell")
              .join(names.select(F.col("cell").alias("cell2"), F.col("block").alias("block2")), "cell2")
-             .where("cell < cell2 OR block <= block2").withColumn("pair", F.struct("cell", "block", "cell2", "block2")))
+             .where("cell != cell2 OR block <= block2").withColumn("pair", F.struct("cell", "block", "cell2", "block2")))
     members = pairs.select("pair", F.explode(F.array_distinct(F.array(
         F.struct("cell", "block"), F.struct(F.col("cell2").alias("cell"), F.col("block2").alias("block"))))).alias("at"))
     return (members.select("pair", "at.*").join(blocks, ["cell", "block"]).groupBy("pair")

@@ -77,6 +77,20 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert [got[i].n_links for i in range(300)] == linked.sum(axis=1).tolist() and got[900].n_links == 0
 
 
+def test_vectors_link_across_cells_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "BLOCK", 16)
+    monkeypatch.setattr(similar_vectors, "CELLS", 12)
+    vectors = np.random.default_rng(5).normal(size=(600, 3))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.99
+    np.fill_diagonal(linked, False)
+    want = _components(range(600), np.argwhere(linked).tolist())
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in similar_vectors.link_vectors(table, 0.99).collect()}
+    assert [got[i].n_links for i in range(600)] == linked.sum(axis=1).tolist()
+    assert {i: r.component_id for i, r in got.items()} == want
+
+
 def _sentences(rnd, letters, n):
     return " ".join("".join(rnd.choices(letters, k=rnd.randint(2, 7))) for _ in range(n))
 
