@@ -107,6 +107,20 @@ def test_quality_rejects_what_reads_unlike_trusted_text(spark, odd_docs):
     assert quality.judge_quality(docs, labels.limit(0)).where("accepted").count() > 170
 
 
+def test_quality_judges_rows_alone_in_several_passes(spark, monkeypatch):
+    rnd = random.Random(7)
+    rows = [(None if i % 3 == 0 else i // 4, _sentences(rnd, "aeinrst", rnd.randint(5, 80)), "en" if i % 2 else None) for i in range(200)]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
+
+    def judged():
+        return sorted((str(r.doc_id), str(r.lang), round(r.perplexity, 6), r.accepted) for r in quality.judge_quality(docs, labels).collect())
+
+    want = judged()
+    monkeypatch.setattr(quality, "GRAMS_A_PASS", 5000)
+    assert len(want) == 220 and judged() == want
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs):
     # Made-up insults.
     rnd = random.Random(8)
