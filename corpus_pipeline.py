@@ -8,30 +8,47 @@ keeps, with the columns of ``docs``; the last returns training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.llm import contamination, near_duplicates, packing, personal_data, quality
 from reelmart.session import materialize
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document under ``doc`` and its number under ``row``, written so that the numbers stay.
+
+    Ids may be null or repeated, so stages choose documents by these numbers.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus/rows")
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    judged = quality.judge_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _keep(docs, judged.where("accepted"))
+    """Documents that read like trusted text of their language, each judged alone."""
+    rows = _numbered(docs)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    judged = quality.judge_quality(rows.select("row", "doc.doc_id", "doc.text", "doc.lang"), labels, row="row")
+    return rows.join(judged.where("accepted"), "row", "left_semi").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return _keep(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    It is the one with the smallest id; one without an id stays only if none has one.
+    """
+    rows = _numbered(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = (found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without test items of the benchmark."""
-    found = contamination.find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = contamination.find_items(rows.select(F.col("row").alias("doc_id"), "doc.text"), items)
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
