@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from reelmart.llm import (
     quality,
     secret_scan,
     similar_vectors,
+    spelling,
+    token_files,
     toxicity,
     url_filter,
+    vector_codes,
 )
+from reelmart.session import materialize, new_output_dir
 
 #: The publisher's own URL rules: host, path, what to do.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -89,3 +95,25 @@ def link_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return contamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def group_spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the documents with the word that it is most likely a variant of."""
+    return spelling.group_variants(_table(spark, tables_dir, "documents"))
+
+
+def compress_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, its error and that of its label, and a checksum of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"), carry=["label"])
+    coded = materialize(coded, "vector_codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def write_token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents as binary files and reads them back, with a checksum for each document."""
+    path = new_output_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), path)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

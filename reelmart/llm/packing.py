@@ -8,48 +8,31 @@ training batch draws from one length.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import lru_cache
-from pathlib import Path
 
-import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The vocabulary's split of text into parts that are encoded alone.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A text that holds this string gets its id there, as the vocabulary says.
-END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+from reelmart.llm.tokens import encode, tokenizer_folder
+
 #: Closes every document.
 CLOSING_ID = 1
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
-    lines = (line.split() for line in Path(ranks_file).read_bytes().splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={END_OF_TEXT: END_OF_TEXT_ID},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
-
-
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Full sequences first, then the powers of two of the rest in falling order."""
     rest = tokens % longest
     return [longest] * (tokens // longest) + [1 << k for k in range(longest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
-def _pieces(ranks_file: str, longest: int):
+def _pieces(folder: str, longest: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
-                ids = encoding.encode(text or "", allowed_special="all")
-                ids.append(CLOSING_ID)
-                data, start = np.array(ids, "<u4").tobytes(), 0
+                ids = encode(text, folder, CLOSING_ID)
+                data, start = ids.tobytes(), 0
                 for length in piece_lengths(len(ids), longest):
                     rows.append((doc_id, start, length, data[4 * start:4 * (start + length)], len(ids)))
                     start += length
@@ -66,20 +49,20 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, longest: int = 2048)
     """One row per training sequence, of ``longest`` tokens (a power of two) at most.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every machine; it is
+    ``tokenizer_dir`` holds the vocabulary's files on every machine; it is
     the folder in the environment variable TOKENIZER_DIR unless given.  Returns
     ``doc_id, start`` (the document's tokens before), ``length, ids`` (unsigned
     32-bit little-endian), ``doc_tokens, sequence_id`` and ``offset`` (0).
 
-    A null or empty text has one token, the closing one.  Rows without an id and
-    repeated rows are packed like others.  An empty table gives an empty result.
-    Documents are cut where they lie: nothing is shuffled.
+    A null or empty text has one token, the closing one; a very long one has many
+    full sequences.  Rows without an id and repeated rows are packed like others.
+    An empty table gives an empty result.  Documents are cut where they lie:
+    nothing is shuffled.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        _pieces(ranks_file, longest), "doc_id long, start long, length long, ids binary, doc_tokens long"
+        _pieces(tokenizer_folder(tokenizer_dir), longest), "doc_id long, start long, length long, ids binary, doc_tokens long"
     ).withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
