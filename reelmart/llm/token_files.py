@@ -36,7 +36,7 @@ from reelmart.llm.tokens import encode, tokenizer_folder
 #: Ids in a block, and the share of them whose offsets fit the block's width.
 BLOCK, FITTING = 1024, 0.9
 #: Ids that a task holds at once, about.
-HELD = 1 << 20
+HELD = 1 << 18
 #: Closes every document.
 CLOSING_ID = 2
 #: Lists a folder's files in order; written last, so a folder without it is unfinished.
