@@ -9,6 +9,10 @@
 * ``carts``     - carts, order lines and cart commands;
 * ``ledger``    - checkout, settlement, stock, alerts, wallets, promos, totals;
 * ``purge``     - cascading deletes and city purges;
+* ``baskets``   - films bought in the same order;
+* ``recommend`` - film recommendations learned from purchases;
+* ``history``   - past states of customer accounts;
+* ``costars``   - distances between actors;
 * ``events``    - requests and changes taken from the event log;
 * ``sequence``  - running totals and row numbers that split hot groups.
 """

@@ -195,8 +195,9 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
     """Apply ordered add/set commands to cart lines with a stock cap.
 
     ``commands``: ``event_id, orderid, prod_id, op, quantity, stock`` (stock
-    NULL means no cap).  ``initial``: ``orderid, prod_id, quantity`` of the
-    lines before the commands.  Returns every command with
+    NULL means no cap).  A ``set`` without a quantity changes nothing.
+    ``initial``: ``orderid, prod_id, quantity`` of the lines before the
+    commands.  Returns every command with
     ``present_after``, ``quantity_after`` and ``refused``.
 
     The sequential rules are evaluated with running aggregates instead of
@@ -219,8 +220,8 @@ def fold_cart_commands(commands: DataFrame, initial: DataFrame) -> DataFrame:
     by_event = (F.col("event_id"), True, bounds["lo"] or 0, bounds["hi"] or 0)
     order = [F.col("event_id")]
     is_add = F.col("op") == "add"
-    is_del = (F.col("op") == "set") & (F.col("quantity").isNull() | (F.col("quantity") <= 0))
-    is_set = (F.col("op") == "set") & (F.col("quantity") > 0)
+    is_del = F.coalesce((F.col("op") == "set") & (F.col("quantity") <= 0), F.lit(False))
+    is_set = F.coalesce((F.col("op") == "set") & (F.col("quantity") > 0), F.lit(False))
     can_create = F.col("stock").isNull() | (F.col("stock") >= 1)
     del_id = F.when(is_del, F.col("event_id"))
     add_id = F.when(is_add & can_create, F.col("event_id"))

@@ -104,10 +104,10 @@ def catalog_page(db: Tables, n: int = 100) -> DataFrame:
 
 
 def like_any(c: Column, patterns: Iterable[str]) -> Column:
-    """``c LIKE p1 OR c LIKE p2 ...``; '%' and '_' in the patterns stay wildcards."""
+    """``c LIKE p1 OR c LIKE p2 ...``; '%' and '_' are always wildcards, a backslash is itself."""
     cond = None
     for p in patterns:
-        term = c.like(p)
+        term = c.like(p.replace("\\", "\\\\"))
         cond = term if cond is None else (cond | term)
     return cond
 

@@ -8,7 +8,7 @@ application is always ``event_id``, never arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CART_KINDS = ("cart_add", "cart_set")
@@ -68,9 +68,14 @@ def promo_changes(events: DataFrame) -> DataFrame:
     return events_of(events, "promo").select("event_id", "customerid", "promo")
 
 
+def has_effect() -> Column:
+    """False for a ``cart_set`` without a quantity, which changes nothing."""
+    return (F.col("kind") == "cart_add") | F.col("quantity").isNotNull()
+
+
 def cart_commands(events: DataFrame) -> DataFrame:
     """Stored-cart commands: ``event_id, cart_id, prod_id, op ('add'|'set'), quantity``."""
-    return events_of(events, *CART_KINDS).select(
+    return events_of(events.filter(has_effect()), *CART_KINDS).select(
         "event_id", "cart_id", "prod_id",
         F.regexp_replace("kind", "^cart_", "").alias("op"), "quantity")
 

@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import (
     analytics,
+    baskets,
     carts,
     catalog,
+    costars,
     customers,
     documents,
+    history,
     ledger,
     migrate,
     purge,
     quality,
+    recommend,
 )
+from reelmart.plans import sales_mart
 from reelmart.plans.checkout import checkout_batch
 from reelmart.plans.migration import migrate as run_migration
 from reelmart.plans.migration import migration_summary, normalize_to
@@ -658,12 +663,29 @@ def stream_ledger_job(spark, tables_dir):
 
 # ---------------------------------------------------------------- SQL
 
+SQL_CALLS = """
+SELECT 'top_sales' AS function, CAST(year AS STRING) AS label, movieid, film, sales AS n
+FROM top_sales(:first_year, :last_year)
+UNION ALL
+SELECT 'top_actors', actor, movieid, film, num FROM top_actors(:genre, 5)
+UNION ALL
+SELECT 'search_movies', :title, movieid, movietitle, NULL FROM search_movies(:title, :patterns)
+UNION ALL
+SELECT 'month_text', month_text(orderdate), NULL, NULL, count(*) FROM shop_orders GROUP BY month_text(orderdate)
+"""
+
+
 def sql_entry_points_job(spark, tables_dir):
-    """Registers the SQL functions and calls ``top_sales`` over all order years from SQL."""
+    """Registers the four SQL functions and calls each from SQL over the whole tables.
+
+    ``label`` is the year, actor, search text or month, and ``n`` the units
+    sold, the actor's films or the month's orders.
+    """
     db = _db(spark, tables_dir)
-    lo, hi = order_year_range(db)
+    first, last = order_year_range(db)
     register_sql(spark, db)
-    return spark.sql(f"SELECT * FROM top_sales({lo}, {hi})")
+    return spark.sql(SQL_CALLS, {"first_year": first, "last_year": last, "genre": busiest_genre(db),
+                                 "title": SEARCH_TITLE, "patterns": F.array(*map(F.lit, SEARCH_GENRES))})
 
 
 # ---------------------------------------------------------------- further reports
@@ -676,3 +698,32 @@ def orders_by_month_status_job(spark, tables_dir):
 def cart_demand_by_product_job(spark, tables_dir):
     """Open-cart demand per product against stock."""
     return carts.cart_demand_by_product(_db(spark, tables_dir))
+
+
+def bought_together_job(spark, tables_dir):
+    """For each film, the ten films that most orders hold beside it."""
+    return baskets.bought_together(_db(spark, tables_dir))
+
+
+def build_sales_mart_job(spark, tables_dir):
+    """Sales by month, film and country; the joined sales are written by month, incomplete ones apart."""
+    out = new_output_dir(spark, "sales_mart")
+    sales_mart.build_mart(_db(spark, tables_dir), out)
+    return sales_mart.sum_sales(sales_mart.read_mart(spark, out))
+
+
+# ---------------------------------------------------------------- customers and cast
+
+def recommend_films_job(spark, tables_dir):
+    """Ten films for every customer; the model and its hit share on orders held back are written beside."""
+    return recommend.recommend_films(_db(spark, tables_dir), new_output_dir(spark, "recommend_films"), seed=SEED)
+
+
+def customer_history_job(spark, tables_dir):
+    """Every version of each customer's account, with the time it held."""
+    return history.customer_history(_db(spark, tables_dir))
+
+
+def costar_distance_job(spark, tables_dir):
+    """How many shared films link each actor to the one with most films."""
+    return costars.costar_distance(_db(spark, tables_dir))

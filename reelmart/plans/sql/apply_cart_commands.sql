@@ -2,7 +2,7 @@
 -- (k: 'P' present / 'A' absent, q: quantity, s: the product's stock, NULL for no cap).
 WITH e AS (
     SELECT DISTINCT event_id, kind, cart_id AS orderid, prod_id, quantity
-    FROM shop_events WHERE kind IN ('cart_add', 'cart_set')),
+    FROM shop_events WHERE kind = 'cart_add' OR (kind = 'cart_set' AND quantity IS NOT NULL)),
 c AS (
     SELECT e.event_id, e.kind, e.orderid, e.prod_id, e.quantity, i.stock
     FROM e
@@ -26,7 +26,7 @@ f AS (
                WHEN x.k = 'cart_add' THEN
                    CASE WHEN x.s IS NULL OR acc.q + 1 <= x.s
                         THEN struct_pack(k := 'P', q := acc.q + 1, s := x.s) ELSE acc END
-               WHEN x.q IS NULL OR x.q <= 0 THEN struct_pack(k := 'A', q := CAST(NULL AS INTEGER), s := x.s)
+               WHEN x.q <= 0 THEN struct_pack(k := 'A', q := CAST(NULL AS INTEGER), s := x.s)
                WHEN acc.k = 'A' THEN acc
                WHEN x.s IS NOT NULL AND x.q > x.s THEN acc
                ELSE struct_pack(k := 'P', q := x.q, s := x.s) END) AS final

@@ -79,7 +79,7 @@ SELECT m.movieid, m.movietitle
 FROM imdb_movies m
 LEFT SEMI JOIN imdb_moviegenres g
   ON g.movieid = m.movieid
- AND (size(search_movies.genres) = 0 OR exists(search_movies.genres, p -> g.genre LIKE p))
+ AND (size(search_movies.genres) = 0 OR exists(search_movies.genres, p -> g.genre LIKE replace(p, '\\\\', '\\\\\\\\')))
 WHERE contains(lower(m.movietitle), lower(search_movies.title))
 """
 

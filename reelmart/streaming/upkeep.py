@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.expressions import MONEY_TYPE, with_tax
 from reelmart.operators.carts import fold_cart_commands
-from reelmart.operators.events import LINE_CHANGE_KINDS
+from reelmart.operators.events import LINE_CHANGE_KINDS, has_effect
 from reelmart.operators.ledger import line_delta
 from reelmart.operators.quality import validate_signup_rows
 from reelmart.sources.schemas import schema_of
@@ -232,7 +232,7 @@ def stream_cart_lines(spark: SparkSession, events_path: str, orders: DataFrame,
     stored = lines.groupBy("orderid", "prod_id").agg(F.sum("quantity").cast("int").alias("quantity"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cmds = (batch.select(F.col("cart_id").alias("orderid"), "prod_id", "event_id",
+        cmds = (batch.filter(has_effect()).select(F.col("cart_id").alias("orderid"), "prod_id", "event_id",
                              F.regexp_replace("kind", "^cart_", "").alias("op"), "quantity")
                 .join(open_ids, "orderid", "left_semi").join(priced, "prod_id", "left_semi")
                 .join(inventory.select("prod_id", "stock"), "prod_id", "left"))

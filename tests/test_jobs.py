@@ -296,6 +296,16 @@ def test_search_text_may_hold_a_backslash_or_wildcard(spark):
     assert catalog.search_movies(db, "a%b").collect() == []
 
 
+def test_genre_patterns_may_hold_a_backslash(spark):
+    db = make_db(spark, imdb_movies=[dict(movieid=1, movietitle="A (1998)"), dict(movieid=2, movietitle="B (1998)")],
+                 imdb_moviegenres=[dict(movieid=1, genre="Sci\\Fi"), dict(movieid=2, genre="Sci%Fi")])
+    register_sql(spark, db)
+    for pattern, expected in (("Sci\\F%", [1]), ("%\\", []), ("Sci\\%Fi", [1]), ("S%i", [1, 2])):
+        assert sorted(r.movieid for r in catalog.search_movies(db, "", [pattern]).collect()) == expected
+        found = spark.sql("SELECT * FROM search_movies('', array(:pattern))", {"pattern": pattern})
+        assert sorted(r.movieid for r in found.collect()) == expected
+
+
 def test_checkout_charges_the_cart_and_opens_the_next(spark, tmp_path):
     db = make_db(spark,
                  customers=[dict(customerid=1, balance=5000, loyalty=0), dict(customerid=2, balance=1, loyalty=0)],

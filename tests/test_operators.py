@@ -204,6 +204,16 @@ def test_cart_commands_refuse_above_stock(spark):
     assert rows(out["changes"], "op", "new_quantity") == [("insert", 2)]
 
 
+def test_cart_set_without_quantity_changes_nothing(spark):
+    db = make_db(spark, products=[dict(prod_id=p, movieid=1, price=D("2.00"), description="d") for p in (1, 2)],
+                 shop_orders=[order(1, 1, "2023-01-01", None)], orderdetail=[line(1, 1, "6.00", 3), line(1, 2, "2.00", 1)],
+                 shop_events=[event(1, "cart_add", cart_id=1, prod_id=1, quantity=1),
+                              event(2, "cart_set", cart_id=1, prod_id=1), event(3, "cart_set", cart_id=1, prod_id=2)])
+    out = carts.apply_cart_commands(db)
+    assert rows(out["lines"], "orderid", "prod_id", "quantity") == [(1, 1, 4)]
+    assert rows(out["changes"], "prod_id", "op") == [(1, "update")]
+
+
 def _fold_sequential(initial, stock, commands):
     q, refused = initial, []
     for eid, op, n in commands:
@@ -213,7 +223,9 @@ def _fold_sequential(initial, stock, commands):
                 refused.append(eid)
             else:
                 q = new
-        elif n is None or n <= 0:
+        elif n is None:
+            continue
+        elif n <= 0:
             q = None
         elif q is not None:
             if stock is not None and n > stock:
