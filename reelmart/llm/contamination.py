@@ -44,8 +44,8 @@ def _least(values: np.ndarray, at: np.ndarray, step: int) -> tuple[np.ndarray, n
 class _Index:
     """Items by size class: those of 2**(k-1) + 1 to 2**k shingles are in class k."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray, at: np.ndarray):
-        self.ids, self.values, self.at = ids, values, at
+    def __init__(self, ids: np.ndarray, values: np.ndarray, at: np.ndarray, short: dict[int, tuple[np.ndarray, np.ndarray]]):
+        self.ids, self.values, self.at, self.short = ids, values, at, short
         classes = np.ceil(np.log2(np.diff(at))).astype(int)
         self.classes = sorted(set(classes.tolist()))
         self.tables = {}
@@ -56,6 +56,18 @@ class _Index:
                 order = np.argsort(least)
                 self.tables[k, h] = least[order], items[order]
 
+    def search_short(self, words: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of a text and the id of an item of fewer than five words that stands in it."""
+        found: set[tuple[int, int]] = set()
+        for size, (sequences, ids) in self.short.items():
+            runs, at = shingles(words, starts, size)
+            hits = np.flatnonzero(np.isin(runs, sequences))
+            low, high = np.searchsorted(sequences, runs[hits]), np.searchsorted(sequences, runs[hits], "right")
+            texts = np.searchsorted(at, hits, "right") - 1
+            for text, i, j in set(zip(texts.tolist(), low.tolist(), high.tolist(), strict=True)):
+                found.update((text, item) for item in ids[i:j].tolist())
+        return found
+
     def search(self, values: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """Candidate pairs of a text and an item that share a MinHash of a window."""
         full = np.flatnonzero(np.diff(starts))
@@ -86,7 +98,9 @@ def _search(index, percent: int):
         for batch in batches:
             ids, texts, rows = batch["doc_id"].array, batch["text"].tolist(), []
             for a, b in in_parts(texts):
-                values, starts = shingles(*hashed_words(texts[a:b]), SIZE)
+                words, words_at = hashed_words(texts[a:b])
+                rows += [(ids[a + text], item, 1, 1) for text, item in sorted(items.search_short(words, words_at))]
+                values, starts = shingles(words, words_at, SIZE)
                 for text, item in sorted(items.search(values, starts)):
                     own = items.values[items.at[item]:items.at[item + 1]]
                     common = int(np.isin(own, values[starts[text]:starts[text + 1]]).sum())
@@ -104,10 +118,10 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     ``text``; other columns are ignored.  Words are runs without white space,
     A-Z lower-cased.  An item is found if ``percent`` hundredths of its distinct
     shingles of five words occur in the document, in a passage of about the
-    item's length.
+    item's length.  An item of fewer words is a single shingle, its whole sequence
+    of words, and is found wherever this occurs.
 
-    Items with fewer than five words, null texts and items without an id are
-    not searched for.  Repeated items and documents give repeated results.  An
+    Items without words and items without an id are not searched for.  Repeated items and documents give repeated results.  An
     empty table gives an empty result.  Items are sent to the documents in
     passes of bounded size; documents are not shuffled.
     """
@@ -121,10 +135,17 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
         part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toArrow().to_pandas()
         words, starts = hashed_words(part["text"])
         values, at = distinct(*shingles(words, starts, SIZE))
-        long = np.flatnonzero(np.diff(starts) >= SIZE)
+        ids, counts = part["item_id"].to_numpy(), np.diff(starts)
+        short = {}
+        for size in range(1, SIZE):
+            chosen = np.flatnonzero(counts == size)
+            if chosen.size:
+                chosen = chosen[np.argsort(values[at[chosen]])]
+                short[size] = values[at[chosen]], ids[chosen]
+        long = np.flatnonzero(counts >= SIZE)
         values = np.concatenate([values[at[i]:at[i + 1]] for i in long]) if long.size else values[:0]
         at = np.concatenate(([0], np.cumsum(np.diff(at)[long])))
-        index = spark.sparkContext.broadcast(_Index(part["item_id"].to_numpy()[long], values, at))
+        index = spark.sparkContext.broadcast(_Index(ids[long], values, at, short))
         hits = docs.mapInPandas(_search(index, percent), "doc_id long, item_id long, common long, n_shingles long")
         found = hits if found is None else found.union(hits)
     return found

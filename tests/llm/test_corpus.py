@@ -91,6 +91,15 @@ def test_vectors_link_across_cells_of_several_blocks(spark, monkeypatch):
     assert {i: r.component_id for i, r in got.items()} == want
 
 
+def test_short_items_are_found_by_their_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: who wrote  HAMLET first"), (2, "who wrote"), (3, "who wrote Hamlets"), (4, None), (5, ""),
+                                  (6, "x " * 50_000 + "who wrote hamlet who wrote hamlet")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote Hamlet"), (8, "who wrote hamlet"), (9, "wrote"), (10, ""), (11, None), (None, "x")],
+                                  "item_id long, text string")
+    got = sorted(tuple(r) for r in contamination.find_items(docs, items).collect())
+    assert got == sorted([(d, i, 1, 1) for d in (1, 6) for i in (7, 8)] + [(d, 9, 1, 1) for d in (1, 2, 3, 6)])
+
+
 def _sentences(rnd, letters, n):
     return " ".join("".join(rnd.choices(letters, k=rnd.randint(2, 7))) for _ in range(n))
 
