@@ -141,9 +141,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "s1", "s2"]
     classes = materialize(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same)
                           .agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc")), "near_duplicates")
-    tables = F.array(*(F.xxhash64(F.lit(i * sides + j), F.col("keys")[i], F.col("keys")[sides + j])
-                       for i in range(sides) for j in range(sides)))
-    entries = classes.select(F.posexplode(tables).alias("table", "key"), "doc", F.col("n_shingles").alias("n"))
+    # A table key can only be shared where both of its parts are.
+    parts = classes.select("doc", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("side", "part"))
+    common = parts.groupBy("side", "part").agg(F.count("*").alias("docs")).where("docs > 1").drop("docs")
+    known = materialize(parts.join(common, ["side", "part"]).groupBy("doc", "n")
+                        .agg(F.collect_list(F.struct("side", "part")).alias("parts")), "near_duplicates")
+    entries = (known.withColumn("x", F.explode(F.filter("parts", lambda p: p["side"] < sides)))
+               .withColumn("y", F.explode(F.filter("parts", lambda p: p["side"] >= sides)))
+               .withColumn("table", F.col("x.side") * sides + F.col("y.side") - sides)
+               .select("table", F.xxhash64("table", "x.part", "y.part").alias("key"), "doc", "n"))
     leader = F.min_by("doc", F.xxhash64(F.pmod("key", F.lit(LEADERS)), "doc"))
     shared = entries.groupBy("key").agg(leader.alias("first"), F.count("*").alias("members")).where("members > 1")
     members = materialize(entries.join(shared.drop("members"), "key"), "near_duplicates")
