@@ -29,6 +29,8 @@ from reelmart.operators import (
     purge,
     quality,
     recommend,
+    restock,
+    retention,
 )
 from reelmart.plans import sales_mart
 from reelmart.plans.checkout import checkout_batch
@@ -727,3 +729,22 @@ def customer_history_job(spark, tables_dir):
 def costar_distance_job(spark, tables_dir):
     """How many shared films link each actor to the one with most films."""
     return costars.costar_distance(_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- retention and restocking
+
+def cohort_retention_job(spark, tables_dir):
+    """Who orders again, and for how much, by month of first order and months since."""
+    return retention.cohort_retention(_db(spark, tables_dir))
+
+
+def guest_funnel_job(spark, tables_dir):
+    """Guest carts started, claimed and checked out, by week."""
+    return retention.guest_funnel(_db(spark, tables_dir))
+
+
+def plan_restocking_job(spark, tables_dir):
+    """Forecast and reorder quantity per product; the errors on the last period are written beside."""
+    result = restock.plan_restocking(_db(spark, tables_dir))
+    write_table(result.report, f"{new_output_dir(spark, 'plan_restocking')}/report")
+    return result.plan
