@@ -22,12 +22,20 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "corpus/rows")
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is not among ``dropped``.
+
+    These numbers are written first: Spark then knows their size, and moves the texts only if they are many.
+    """
+    return rows.join(materialize(dropped.select("row").distinct(), "corpus/dropped"), "row", "left_anti").select("doc.*")
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language, each judged alone."""
     rows = _numbered(docs)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     judged = quality.judge_quality(rows.select("row", "doc.doc_id", "doc.text", "doc.lang"), labels, row="row")
-    return rows.join(judged.where("accepted"), "row", "left_semi").select("doc.*")
+    return _without(rows, judged.where("NOT coalesce(accepted, false)"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     ids = rows.select("row", F.col("doc.doc_id").alias("id"))
     first = (found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
              .agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first")).select("first.row"))
-    return rows.join(first, "row", "left_semi").select("doc.*")
+    return _without(rows, rows.select("row").join(first, "row", "left_anti"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +56,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows = _numbered(docs)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = contamination.find_items(rows.select(F.col("row").alias("doc_id"), "doc.text"), items)
-    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
+    return _without(rows, found.select(F.col("doc_id").alias("row")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
