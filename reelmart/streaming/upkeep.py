@@ -5,10 +5,10 @@ to ``foreachBatch``.  A batch writes into a folder named after its batch id
 with ``overwrite``, so a batch that is replayed after a failure replaces its
 own output instead of adding to it.  An event counts however late it arrives:
 nothing is dropped by its time.  Events delivered again are recognised by their
-id, either when the per-batch outputs are folded or, where a batch's work
-depends on earlier ones, by the ids the stream has seen.  Every fold is a sum
-or a "latest by event id", so it does not depend on how the stream was cut
-into batches.
+id, either among the stored events or, where a batch's work depends on earlier
+ones, by the ids the stream has seen.  Order totals, balances, stock and
+sign-ups do not depend on how the stream was cut into batches; cart commands
+apply in order of arrival across batches, so cart lines may.
 """
 
 from __future__ import annotations
@@ -64,12 +64,6 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return query
 
 
-def _batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return handle
-
-
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", out).parquet(f"{out}/batch=*")
@@ -79,8 +73,35 @@ def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
         raise
 
 
+def _keep_current(spark: SparkSession, events: str, schema: str, key: str, results: str,
+                  result: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that stores the batch's events and brings the rows of the keys in it up to date.
+
+    ``result`` computes these rows from all events of their keys so far, each
+    once (by the first column of ``schema``).  A batch that runs again
+    therefore writes the same rows as before.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{events}/batch={batch_id}")
+        seen = _read_batches(spark, events, f"{schema}, batch bigint").filter(F.col("batch") <= batch_id)
+        touched = seen.filter(F.col("batch") == batch_id).select(key).distinct()
+        known = seen.drop("batch").join(touched, key, "left_semi").dropDuplicates([schema.split()[0]])
+        result(known).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
+    return handle
+
+
+def current_rows(spark: SparkSession, results: str, schema: str) -> DataFrame:
+    """The latest row of every key (the first column of ``schema``); readable after each batch."""
+    rows = _read_batches(spark, results, f"{schema}, batch bigint")
+    key, *_ = columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
+
+
 # ---------------------------------------------------------------- order totals
 
+DELTA_SCHEMA = "event_id bigint, orderid bigint, d_net decimal(19,2), d_total decimal(29,2)"
+TOTALS_SCHEMA = "orderid bigint, netamount decimal(18,2), totalamount decimal(18,2)"
+
 def order_total_deltas(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Per line-change event: ``event_id, orderid, d_net, d_total`` (total delta rounded per event)."""
     return (events.withColumn("op", F.regexp_replace("kind", "^line_", ""))
@@ -91,45 +112,48 @@ def order_total_deltas(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 def stream_order_totals(spark: SparkSession, events_path: str, orders: DataFrame, out: str,
                         checkpoint: str) -> DataFrame:
-    """Keep order amounts current from the line-change stream; returns and writes the totals.
+    """Keep order amounts current from the line-change stream; returns the totals of changed orders.
 
-    Per batch, each new event's deltas are written (stateless apart from
-    de-duplication); the totals are the stored amounts plus the summed
-    deltas, written to ``out/totals``.  Unknown orders are dropped.
+    Every batch writes the new amounts of the orders it touches (the stored
+    ones plus all deltas so far) under ``out/totals``, where
+    :func:`current_rows` finds them while the stream runs.  Unknown orders are dropped.
     """
+    def totals(deltas: DataFrame) -> DataFrame:
+        per_order = deltas.groupBy("orderid").agg(F.sum("d_net").alias("_n"), F.sum("d_total").alias("_t"))
+        return (orders.select("orderid", "netamount", "totalamount").join(per_order, "orderid")
+                .select("orderid", (F.col("netamount") + F.col("_n")).cast(MONEY_TYPE).alias("netamount"),
+                        (F.col("totalamount") + F.col("_t")).cast(MONEY_TYPE).alias("totalamount")))
+
     events = events_of_kinds(read_event_stream(spark, events_path), LINE_CHANGE_KINDS)
-    run_batches(order_total_deltas(events, orders), _batch_writer(f"{out}/deltas"), checkpoint)
-    deltas = _read_batches(spark, f"{out}/deltas",
-                           "event_id bigint, orderid bigint, d_net decimal(19,2), d_total decimal(29,2)")
-    per_order = (deltas.dropDuplicates(["event_id"]).groupBy("orderid")
-                 .agg(F.sum("d_net").alias("_n"), F.sum("d_total").alias("_t")))
-    totals = (orders.select("orderid", "netamount", "totalamount").join(per_order, "orderid")
-              .select("orderid", (F.col("netamount") + F.col("_n")).cast(MONEY_TYPE).alias("netamount"),
-                      (F.col("totalamount") + F.col("_t")).cast(MONEY_TYPE).alias("totalamount")))
-    totals.write.mode("overwrite").parquet(f"{out}/totals")
-    return spark.read.parquet(f"{out}/totals")
+    run_batches(order_total_deltas(events, orders),
+                _keep_current(spark, f"{out}/deltas", DELTA_SCHEMA, "orderid", f"{out}/totals", totals), checkpoint)
+    return current_rows(spark, f"{out}/totals", TOTALS_SCHEMA)
 
 
 # ---------------------------------------------------------------- wallet top-ups
 
+TOPUP_SCHEMA = "event_id bigint, customerid bigint, amount bigint"
+BALANCE_SCHEMA = "customerid bigint, balance bigint"
+
 def stream_wallet_topups(spark: SparkSession, events_path: str, customers: DataFrame, out: str,
                          checkpoint: str) -> DataFrame:
     """Keep balances current from the top-up stream (negative or NULL amounts count as 0).
 
-    Returns ``customerid, balance`` for customers with at least one top-up.
+    Every batch writes the new balances of the customers in it under
+    ``out/balances``, where :func:`current_rows` finds them while the stream
+    runs.  Returns ``customerid, balance`` for customers with at least one top-up.
     """
+    def balances(topups: DataFrame) -> DataFrame:
+        added = topups.groupBy("customerid").agg(F.sum("amount").alias("_a"))
+        return (customers.select("customerid", "balance").join(added, "customerid")
+                .select("customerid", (F.coalesce("balance", F.lit(0)) + F.col("_a")).cast("bigint").alias("balance")))
+
     events = events_of_kinds(read_event_stream(spark, events_path), ("topup",))
     counted = events.select("event_id", "customerid",
                             F.greatest(F.coalesce("amount", F.lit(0)), F.lit(0)).cast("bigint")
                             .alias("amount"))
-    run_batches(counted, _batch_writer(f"{out}/topups"), checkpoint)
-    topups = _read_batches(spark, f"{out}/topups", "event_id bigint, customerid bigint, amount bigint")
-    added = topups.dropDuplicates(["event_id"]).groupBy("customerid").agg(F.sum("amount").alias("_a"))
-    balances = (customers.select("customerid", "balance").join(added, "customerid")
-                .select("customerid", (F.coalesce("balance", F.lit(0)) + F.col("_a")).cast("bigint")
-                        .alias("balance")))
-    balances.write.mode("overwrite").parquet(f"{out}/balances")
-    return spark.read.parquet(f"{out}/balances")
+    run_batches(counted, _keep_current(spark, f"{out}/topups", TOPUP_SCHEMA, "customerid", f"{out}/balances", balances), checkpoint)
+    return current_rows(spark, f"{out}/balances", BALANCE_SCHEMA)
 
 
 # ---------------------------------------------------------------- sign-up quarantine
@@ -173,6 +197,7 @@ def stream_signup_quarantine(spark: SparkSession, events_path: str, customers: D
 # ---------------------------------------------------------------- running stock and alerts
 
 SALES_SCHEMA = "sale_id bigint, ts timestamp, prod_id bigint, quantity int"
+STOCK_SCHEMA = "prod_id bigint, sale_id bigint, ts timestamp, stock bigint"
 
 
 def stream_stock_alerts(spark: SparkSession, sales_path: str, inventory: DataFrame, out: str,
@@ -181,19 +206,22 @@ def stream_stock_alerts(spark: SparkSession, sales_path: str, inventory: DataFra
 
     Every sale passed the stock check when it was accepted, so a product is
     sold out by its last sale once its sales add up to the stock it had.
-    Products without a stock figure are not tracked.  Each batch writes its
-    sales; alerts follow from all sales so far, whatever order they arrived
-    in.  Returns the alerts ``prod_id, sale_id, ts, stock``.
+    Products without a stock figure are not tracked.  Every batch writes what
+    is left of the products it sells, with their last sale, under
+    ``out/stock``, where :func:`current_rows` finds it while the stream runs; a
+    product with nothing left is an alert.  Sales may arrive in any order.
+    Returns the alerts ``prod_id, sale_id, ts, stock``.
     """
-    run_batches(read_event_stream(spark, sales_path, schema=SALES_SCHEMA), _batch_writer(f"{out}/sales"), checkpoint)
-    sold = (_read_batches(spark, f"{out}/sales", SALES_SCHEMA).dropDuplicates(["sale_id"])
-            .filter("quantity > 0").groupBy("prod_id")
-            .agg(F.sum("quantity").alias("_sold"), F.max(F.struct("sale_id", "ts")).alias("_last")))
-    alerts = (sold.join(inventory.filter("stock > 0").select("prod_id", "stock"), "prod_id")
-              .filter(F.col("_sold") >= F.col("stock"))
-              .select("prod_id", "_last.sale_id", "_last.ts", F.lit(0).alias("stock")))
-    alerts.write.mode("overwrite").parquet(f"{out}/alerts")
-    return spark.read.parquet(f"{out}/alerts")
+    def left(sales: DataFrame) -> DataFrame:
+        sold = (sales.filter("quantity > 0").groupBy("prod_id")
+                .agg(F.sum("quantity").alias("_sold"), F.max(F.struct("sale_id", "ts")).alias("_last")))
+        return (sold.join(inventory.filter("stock > 0").select("prod_id", "stock"), "prod_id")
+                .select("prod_id", "_last.sale_id", "_last.ts",
+                        F.greatest(F.col("stock") - F.col("_sold"), F.lit(0)).cast("bigint").alias("stock")))
+
+    run_batches(read_event_stream(spark, sales_path, schema=SALES_SCHEMA),
+                _keep_current(spark, f"{out}/sales", SALES_SCHEMA, "prod_id", f"{out}/stock", left), checkpoint)
+    return current_rows(spark, f"{out}/stock", STOCK_SCHEMA).filter("stock = 0")
 
 
 # ---------------------------------------------------------------- stored cart lines

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import D, event, make_db, order
 from reelmart.operators import carts, customers, ledger, quality
 from reelmart.operators.events import LINE_CHANGE_KINDS, events_of
 from reelmart.sources import load_tables
@@ -118,3 +119,26 @@ def test_ledger_batch_runs_again_from_the_same_state(spark, small, tmp_path):
 
     first = sorted(run("one"), key=str)
     assert sorted(run("two"), key=str) == first
+
+
+def test_totals_and_stock_are_right_after_every_batch(spark, tmp_path):
+    db = make_db(spark, shop_orders=[order(1, 1, "2023-10-01", "Paid", tax="10", net="10.00", total="11.00"),
+                                     order(2, 1, "2023-10-01", "Paid", tax="10", net="5.00", total="5.50")],
+                 inventory=[dict(prod_id=1, stock=3, sales=0), dict(prod_id=2, stock=5, sales=0)])
+    first = event(1, "line_insert", orderid=1, new_price="2.00")
+    changes = [[first, event(4, "line_delete", orderid=2, old_price="1.00")],
+               [first, event(2, "line_update", orderid=1, old_price="2.00", new_price="3.00")]]
+    sales = [[(2, 1, 2), (3, 2, 1)], [(2, 1, 2), (1, 1, 1)]]
+    totals = [[(1, D("12.00"), D("13.20")), (2, D("4.00"), D("4.40"))], [(1, D("13.00"), D("14.30")), (2, D("4.00"), D("4.40"))]]
+    stock = [[(1, 2, 1), (2, 3, 4)], [(1, 2, 0), (2, 3, 4)]]
+    log, sold, out = (str(tmp_path / name) for name in ("log", "sold", "out"))
+    for i in (0, 1):
+        make_db(spark, shop_events=changes[i]).shop_events.coalesce(1).write.mode("append").parquet(log)
+        spark.createDataFrame([(s, None, p, q) for s, p, q in sales[i]], upkeep.SALES_SCHEMA).coalesce(1).write.mode("append").parquet(sold)
+        # The second time, a new checkpoint makes the stream run everything again.
+        for checkpoint in ("one", "two")[:i + 1]:
+            result = upkeep.stream_order_totals(spark, log, db.shop_orders, f"{out}/orders", f"{out}/{checkpoint}/orders")
+            assert rows(result, "orderid", "netamount", "totalamount") == totals[i]
+        alerts = upkeep.stream_stock_alerts(spark, sold, db.inventory, f"{out}/sales", f"{out}/one/sales")
+        assert rows(upkeep.current_rows(spark, f"{out}/sales/stock", upkeep.STOCK_SCHEMA), "prod_id", "sale_id", "stock") == stock[i]
+        assert rows(alerts, "prod_id") == [(1,)][:i]
