@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ BITS = 12
 #: N-grams whose probabilities are sent to the documents at once, which bounds
 #: what is sent.  More n-grams take further passes.
 GRAMS_A_PASS = 4_000_000
-#: Trusted documents that train the model, at most.  Their ids are sent to the
-#: documents, so that no text has to move to its label.
-TRUSTED = 500_000
+#: Ids of trusted documents sent to the documents at once, so that no text has to
+#: move to its label.  More ids take further passes.
+IDS_A_PASS = 500_000
 #: Average characters added to each text, so that very short ones stay near the average.
 PRIOR = 50
 
@@ -138,17 +139,31 @@ def _summed(shard):
     return run
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame, row: str | None = None) -> DataFrame:
-    """``row, doc_id, lang, logp, chars`` of each document under the model of ``trusted`` texts.
+def _count_grams(texts: DataFrame) -> DataFrame:
+    return texts.select("text").mapInPandas(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def trusted_counts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``gram, n`` over the texts of all documents whose ``doc_id`` is in ``ids``, which holds each once."""
+    passes = max(1, math.ceil(ids.count() / IDS_A_PASS * 1.05))
+    parts = []
+    for k in range(passes):
+        sent = F.broadcast(ids.where(F.pmod(F.xxhash64("doc_id", F.lit(passes)), F.lit(passes)) == k))
+        parts.append(materialize(_count_grams(docs.join(sent, "doc_id", "left_semi")), "quality"))
+    if passes == 1:
+        return parts[0]
+    return materialize(reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("n").alias("n")), "quality")
+
+
+def perplexities(docs: DataFrame, counts: DataFrame, row: str | None = None) -> DataFrame:
+    """``row, doc_id, lang, logp, chars`` of each document under the model of the trusted ``counts``.
 
     ``row`` names a column that numbers the rows of ``docs``; without one they are numbered here.
     """
     spark = docs.sparkSession
     rows = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
                        F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
-    count = "gram long, n long"
-    counts = materialize(trusted.select("text").mapInPandas(_counted, count).groupBy("gram").agg(F.sum("n").alias("n")), "quality")
-    grams = materialize(rows.select("text").mapInPandas(_counted, count).select("gram").distinct(), "quality")
+    grams = materialize(rows.select("text").mapInPandas(_counted, "gram long, n long").select("gram").distinct(), "quality")
     scored = materialize(gram_probabilities(grams, counts), "quality")
     passes = max(1, math.ceil(scored.count() / GRAMS_A_PASS * 1.05))
     if passes > 1 and not row:  # written, so that a row has the same number in every pass
@@ -172,7 +187,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, kept: float = 0.998, row:
 
     ``docs`` needs ``doc_id, text`` and ``lang``, ``labels`` needs ``doc_id`` and
     ``quality``; other columns are ignored.  Texts of quality 1 are trusted: three
-    quarters train the model, ``TRUSTED`` ids at most, chosen by their hashes; the rest
+    quarters, chosen by the hashes of their ids, train the model; all others
     show how it finds texts it has not seen.  A document is accepted if its perplexity is
     no higher than that of the share ``kept`` of trusted documents of its language, or of
     all if its language has none.
@@ -185,8 +200,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, kept: float = 0.998, row:
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    training = F.broadcast(good.where(~aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED))
-    scored = materialize(perplexities(docs, docs.join(training, "doc_id", "left_semi"), row), "quality")
+    scored = materialize(perplexities(docs, trusted_counts(docs, good.where(~aside)), row), "quality")
     marked = scored.where("chars > 0").join(good.where(aside), "doc_id", "left_semi")
     average = marked.agg(F.sum("logp") / F.sum("chars")).first()[0]
     value = -(F.col("logp") + PRIOR * F.lit(average or 0.0)) / (F.col("chars") + PRIOR)

@@ -130,6 +130,15 @@ def test_quality_judges_rows_alone_in_several_passes(spark, monkeypatch):
     assert len(want) == 220 and judged() == want
 
 
+def test_every_trusted_text_is_counted(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 90, "ab" * (i % 7)) for i in range(100)] + [(None, "abc"), (5, None)], "doc_id long, text string")
+    ids = spark.range(80).withColumnRenamed("id", "doc_id")
+    want = {tuple(r) for r in quality.trusted_counts(docs, ids).collect()}
+    assert sum(n for _, n in want) == sum(2 * (i % 7) for i in range(100) if i % 90 < 80)
+    monkeypatch.setattr(quality, "IDS_A_PASS", 15)
+    assert {tuple(r) for r in quality.trusted_counts(docs, ids).collect()} == want
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs):
     # Made-up insults.
     rnd = random.Random(8)
