@@ -54,7 +54,7 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
-        for a, b in in_parts(texts, 4_000_000):
+        for a, b in in_parts(texts, 1_000_000):
             grams, n = np.unique(_grams(texts[a:b])[0], return_counts=True)
             yield pd.DataFrame({"gram": grams, "n": n})
 
