@@ -9,7 +9,7 @@ from itertools import permutations
 from pathlib import Path
 
 from helpers import event, line, make_db, order
-from reelmart.operators.baskets import bought_together
+from reelmart.operators.baskets import bought_together, count_pairs
 from reelmart.operators.costars import costar_distance
 from reelmart.operators.history import FIELDS, customer_history
 from reelmart.operators.recommend import FilmModel, owned_films, purchases, recommend, recommend_films
@@ -45,6 +45,14 @@ def test_bought_together_equals_brute_force(spark):
     assert {tuple(r) for r in bought_together(db, 3).collect()} == expected
 
 
+def test_pairs_are_counted_without_joining_baskets(spark, capsys):
+    baskets = spark.createDataFrame([(1, 3), (1, 2), (1, 9), (2, 9), (2, 3), (3, 3)], "orderid long, movieid long")
+    pairs = count_pairs(baskets)
+    assert {tuple(r) for r in pairs.collect()} == {(2, 3, 1), (2, 9, 1), (3, 9, 2)}
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def _taste_db(spark):
     """Made-up shop with eight tastes: customers buy film 1 and films 10t to 10t + 7 of their taste t."""
     rnd = random.Random(8)
