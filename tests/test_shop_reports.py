@@ -12,7 +12,7 @@ from helpers import event, line, make_db, order
 from reelmart.operators.baskets import bought_together, count_pairs
 from reelmart.operators.costars import costar_distance
 from reelmart.operators.history import FIELDS, customer_history
-from reelmart.operators.recommend import FilmModel, owned_films, purchases, recommend, recommend_films
+from reelmart.operators.recommend import FilmModel, best_sellers, owned_films, purchases, recommend, recommend_films
 from reelmart.plans.sales_mart import build_mart, read_mart, reload_month, sum_sales
 from reelmart.session import new_output_dir
 
@@ -85,6 +85,13 @@ def test_recommendations_follow_taste_and_can_be_made_again(spark):
     assert {tuple(r) for r in again.collect()} == got
 
 
+def test_only_the_first_best_sellers_that_a_customer_lacks_are_compared(spark):
+    films = spark.createDataFrame([(m, 10 - m, 100 - m, m) for m in range(1, 10)], "movieid long, buyers long, chance long, place long")
+    customers = spark.createDataFrame([(1, [1, 3, 4]), (2, [9])], "customerid long, owned array<long>")
+    got = {tuple(r) for r in best_sellers(FilmModel(films, None), customers, 2).collect()}
+    assert got == {(1, 2, 98, 2), (1, 5, 95, 5), (2, 1, 99, 1), (2, 2, 98, 2)}
+
+
 def test_recommendations_end_with_the_catalogue(spark):
     db = make_db(spark, imdb_movies=[film(1), film(2)], products=[edition(1, 1)],
                  shop_orders=[order(1, 7, "2023-01-01", "Paid")], orderdetail=[line(1, 1, "5.00", 1)])
