@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from helpers import line, make_db
+from reelmart.operators.migrate import merge_duplicate_lines
 from reelmart.session import bound_tasks
 
 KEY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -18,3 +20,9 @@ def test_tasks_read_little_unless_another_size_is_set(spark):
         assert spark.conf.get(KEY) == "32m"
     finally:
         spark.conf.set(KEY, before)
+
+
+def test_lines_are_brought_together_before_they_are_merged(spark, capsys):
+    merge_duplicate_lines(make_db(spark, orderdetail=[line(1, 1, "5.00", 1)]).orderdetail).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
