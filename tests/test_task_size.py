@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from helpers import line, make_db
 from reelmart.operators.migrate import merge_duplicate_lines
+from reelmart.plans.sales_mart import SALES_SCHEMA, joined_sales, sum_sales
 from reelmart.session import bound_tasks
 
 KEY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -26,3 +27,22 @@ def test_lines_are_brought_together_before_they_are_merged(spark, capsys):
     merge_duplicate_lines(make_db(spark, orderdetail=[line(1, 1, "5.00", 1)]).orderdetail).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_lines_move_only_to_their_orders_and_products(spark, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "-1")
+        joined_sales(make_db(spark, orderdetail=[line(1, 1, "5.00", 1)])).explain()
+    finally:
+        spark.conf.set(key, before)
+    moved = [row for row in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in row]
+    # Customers and films reach orders and products in two moves each, and these the lines in one each.
+    assert len(moved) == 8 and sum("prod_id" in row for row in moved) == 2
+
+
+def test_sales_move_once_to_be_summed(spark, capsys):
+    sales = spark.createDataFrame([], SALES_SCHEMA)
+    sum_sales(sales).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
