@@ -37,6 +37,23 @@ def test_tasks_of_a_best_seller_are_split_unless_another_size_is_set(spark):
         spark.conf.set(key, before)
 
 
+def test_shuffles_start_with_more_partitions_for_more_lines(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        bound_tasks(spark, 1_000_000)
+        assert spark.conf.get(key, None) is None  # the session's own partitions are enough
+        bound_tasks(spark, 86_000_001)
+        assert spark.conf.get(key) == "173"
+        bound_tasks(spark, 1_000_000)
+        assert spark.conf.get(key) == "173"
+    finally:
+        spark.conf.unset(key)
+        if before is not None:
+            spark.conf.set(key, before)
+
+
 def test_lines_are_brought_together_before_they_are_merged(spark, capsys):
     merge_duplicate_lines(make_db(spark, orderdetail=[line(1, 1, "5.00", 1)]).orderdetail).explain()
     plan = capsys.readouterr().out
