@@ -5,6 +5,7 @@ from __future__ import annotations
 from helpers import line, make_db
 from reelmart.operators.migrate import merge_duplicate_lines
 from reelmart.plans.sales_mart import SALES_SCHEMA, joined_sales, sum_sales
+from reelmart.plans.sql_functions import register_sql
 from reelmart.session import bound_tasks
 
 KEY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -54,6 +55,15 @@ def test_shuffles_start_with_more_partitions_for_more_lines(spark):
             spark.conf.set(key, before)
 
 
+def test_sql_sales_are_summed_before_they_meet_products(spark, capsys):
+    register_sql(spark, make_db(spark, orderdetail=[line(1, 1, "5.00", 1)]))
+    spark.sql("SELECT * FROM top_sales(2016, 2023)").explain()
+    plan = capsys.readouterr().out.splitlines()
+    joins = [i for i, row in enumerate(plan) if "Join" in row and "prod_id" in row]
+    sums = [i for i, row in enumerate(plan) if "partial_sum(quantity" in row]
+    assert joins and sums and joins[0] < sums[0]
+
+
 def test_lines_are_brought_together_before_they_are_merged(spark, capsys):
     merge_duplicate_lines(make_db(spark, orderdetail=[line(1, 1, "5.00", 1)]).orderdetail).explain()
     plan = capsys.readouterr().out
