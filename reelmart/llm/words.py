@@ -78,8 +78,11 @@ def distinct(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], np.concatenate(([0], np.cumsum(new)))[starts]
 
 
-def in_parts(texts: list, most_chars: int = 2_000_000) -> Iterable[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``most_chars`` characters, so that memory stays bounded."""
+def in_parts(texts: list, most_chars: int = 500_000) -> Iterable[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``most_chars`` characters, so that memory stays bounded.
+
+    Python keeps part of what a large range took, for as long as its process runs.
+    """
     begin = total = 0
     for i, t in enumerate(texts):
         total += len(t or "")

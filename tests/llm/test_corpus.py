@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelmart.llm import contamination, near_duplicates, quality, similar_vectors, toxicity
+from reelmart.llm.words import in_parts
 
 
 def _components(ids, linked):
@@ -157,3 +158,10 @@ def test_toxicity_on_held_out_documents(spark, odd_docs):
     found = toxicity.score(spark.createDataFrame([(1, "a trash can"), (2, "you trash"), (3, "you tr4sh")], "doc_id long, text string"), harmless)
     one, two, three = (r.score for r in found.orderBy("doc_id").collect())
     assert one < two == three
+
+
+def test_long_columns_of_texts_are_read_in_small_ranges():
+    texts = ["a" * 100_000, None] * 20
+    parts = list(in_parts(texts))
+    assert [k for a, b in parts for k in range(a, b)] == list(range(40))
+    assert max(sum(len(t or "") for t in texts[a:b]) for a, b in parts) <= 500_000
