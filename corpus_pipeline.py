@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import contamination, near_duplicates, packing, personal_data, quality
-from reelmart.session import materialize
+from reelmart.session import bound_batches, materialize
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language, each judged alone."""
+    bound_batches(spark)
     rows = _numbered(docs)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     judged = quality.judge_quality(rows.select("row", "doc.doc_id", "doc.text", "doc.lang"), labels, row="row")
@@ -43,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     It is the one with the smallest id; one without an id stays only if none has one.
     """
+    bound_batches(spark)
     rows = _numbered(docs)
     found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     ids = rows.select("row", F.col("doc.doc_id").alias("id"))
@@ -53,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without test items of the benchmark."""
+    bound_batches(spark)
     rows = _numbered(docs)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = contamination.find_items(rows.select(F.col("row").alias("doc_id"), "doc.text"), items)
@@ -61,11 +64,13 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    bound_batches(spark)
     return personal_data.mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as training sequences whose lengths are powers of two."""
+    bound_batches(spark)
     return packing.pack(docs)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+import pytest
 
 
 def _text(rnd, n=60):
@@ -45,3 +46,18 @@ def test_benchmark_items_are_dropped_row_by_row(spark, tmp_path):
     rows = [(None, f"{clean} {item}", "en", "x"), (None, clean, "en", "x"), (5, item, "en", "x"), (5, clean, "en", "x")]
     got = corpus_pipeline.drop_benchmark_items(spark, _docs(spark, rows), str(tmp_path)).collect()
     assert sorted(str(r.doc_id) for r in got) == ["5", "None"] and {r.text for r in got} == {clean}
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_python_takes_few_texts_at_a_time_unless_another_number_is_set(spark, tmp_path, stage):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, before = _docs(spark, [(1, "some text", "en", "x")]), spark.conf.get(key)
+    try:
+        for given, used in (("10000", "1000"), ("300", "300")):
+            spark.conf.set(key, given)
+            stage(spark, docs, str(tmp_path))
+            assert spark.conf.get(key) == used
+    finally:
+        spark.conf.set(key, before)
