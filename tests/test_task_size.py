@@ -24,6 +24,20 @@ def test_tasks_read_little_unless_another_size_is_set(spark):
         spark.conf.set(KEY, before)
 
 
+def test_tasks_read_small_parts_of_tables_unless_another_size_is_set(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        bound_tasks(spark)
+        assert spark.conf.get(key) == "16m"
+        spark.conf.set(key, "64m")
+        bound_tasks(spark)
+        assert spark.conf.get(key) == "64m"
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_tasks_of_a_best_seller_are_split_unless_another_size_is_set(spark):
     key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
     before = spark.conf.get(key)
